@@ -69,11 +69,14 @@ def csv_fields(line: str | Column) -> Column:
     )
 
 
-def csv_quote(value: str | Column) -> Column:
+def csv_quote(value: str | Column, quote_empty: bool = True) -> Column:
     """One CSV field: quoted (inner quotes doubled) if it holds a comma,
-    quote or line break; an empty string as ``""``; null as an empty field."""
+    quote or line break; an empty string as ``""`` (unless ``quote_empty``
+    is false); null as an empty field."""
     v = _col(value).cast("string")
-    needs = v.rlike('[",\r\n]') | (v == F.lit(""))
+    needs = v.rlike('[",\r\n]')
+    if quote_empty:
+        needs = needs | (v == F.lit(""))
     quoted = F.concat(F.lit('"'), F.replace(v, F.lit('"'), F.lit('""')), F.lit('"'))
     return F.coalesce(F.when(needs, quoted).otherwise(v), F.lit(""))
 
