@@ -104,7 +104,7 @@ def calendar_months(start, end) -> list[str]:
 
 def strict_date(text: Column) -> Column:
     """Text trimmed of spaces and parsed strictly as ``yyyy-MM-dd``; null if it is not one."""
-    trimmed = F.trim(text)
+    trimmed = F.btrim(text, F.lit(" "))
     return F.when(
         trimmed.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
         F.try_to_timestamp(trimmed, F.lit("yyyy-MM-dd")).cast("date"),

@@ -86,7 +86,7 @@ def order_facts(t: Tables, condition: Column | None = None) -> DataFrame:
     return orders_with_stats(orders, order_line_stats(line_facts(t)))
 
 
-def summary_rows(t: Tables, condition: Column) -> DataFrame:
+def summary_rows(t: Tables, condition: Column | None) -> DataFrame:
     facts = order_facts(t, condition)
     org = join_org(facts, t.departments, t.companies, t.regions)
     return with_assignee_name(org, t.employees)
