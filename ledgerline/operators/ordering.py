@@ -5,6 +5,12 @@ task. These operators instead range-partition the rows on the ordering
 key, work inside each partition in parallel, and combine per-partition
 summaries (one small row per partition, a bounded number) to carry counts
 or maxima across partition boundaries.
+
+Range boundaries come from a sample whose seed depends on the plan, so two
+executions of the same range exchange may split rows differently. The
+partitioned rows are therefore checkpointed once (to the shared checkpoint
+folder, so a lost executor does not change them) and both the summaries
+and the rows are read from that copy.
 """
 
 from __future__ import annotations
@@ -12,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.session import shared_folder
+
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
@@ -21,6 +29,11 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _order_cols(order_by: list[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order_by]
 
@@ -37,10 +50,12 @@ def number_rows(
     keys = _order_cols(order_by)
     n = _partitions(df, partitions)
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    tagged = ranged.withColumn("_row_id", F.monotonically_increasing_id()).select(
-        "*",
-        F.shiftright(F.col("_row_id"), _POSITION_BITS).alias("_part"),
-        F.col("_row_id").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)).alias("_pos"),
+    tagged = _materialize(
+        ranged.withColumn("_row_id", F.monotonically_increasing_id()).select(
+            "*",
+            F.shiftright(F.col("_row_id"), _POSITION_BITS).alias("_part"),
+            F.col("_row_id").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)).alias("_pos"),
+        )
     )
     sizes = tagged.groupBy("_part").agg((F.max("_pos") + 1).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -61,7 +76,7 @@ def prior_maximum(
     """Adds ``column`` = max of ``value`` over all rows with a smaller ``order_by``
     (null for the first row). ``order_by`` must be unique."""
     n = _partitions(df, partitions)
-    tagged = df.repartitionByRange(n, order_by).withColumn("_part", F.spark_partition_id())
+    tagged = _materialize(df.repartitionByRange(n, order_by).withColumn("_part", F.spark_partition_id()))
     part_max = tagged.groupBy("_part").agg(F.max(value).alias("_part_max"))
     earlier_parts = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     carried = part_max.select("_part", F.max("_part_max").over(earlier_parts).alias("_carried"))
