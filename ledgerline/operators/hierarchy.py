@@ -5,9 +5,10 @@ repeat). Dimension joins are plain equi-joins: Spark broadcasts a side only
 when its measured size is under the broadcast threshold, and otherwise
 sort-merges, splitting skewed partitions at run time.
 
-The assignee join keeps a nullable key apart: about a fifth of orders are
+The assignee join salts a nullable key: about a fifth of orders are
 unassigned, and a null key in a shuffled join would all land in one
-partition. Rows with a null key skip the join instead.
+partition. Null keys are replaced by a key that can never match, spread by
+another column of the row, so the rows pass through one join evenly.
 """
 
 from __future__ import annotations
@@ -41,19 +42,22 @@ def join_org(orders: DataFrame, departments: DataFrame, companies: DataFrame, re
     return join_company(orders, departments, companies).join(regions_named(regions), "region_id")
 
 
-def left_join_nullable(facts: DataFrame, dim: DataFrame, key: str, dim_key: str) -> DataFrame:
-    """Left join on a nullable key, routing null keys around the shuffle.
+def left_join_nullable(facts: DataFrame, dim: DataFrame, key: str, dim_key: str, spread: str = "order_id") -> DataFrame:
+    """Left join on a nullable key without a null-key hot spot.
 
     ``dim`` must be unique in ``dim_key``; its other columns come back null
-    for unmatched and null-keyed rows.
+    for unmatched and null-keyed rows. The join key is (is_null, value): a
+    null key becomes (true, ``spread``), which no dimension row carries.
     """
-    renamed = dim.withColumnRenamed(dim_key, key)
-    extra = [c for c in renamed.columns if c != key]
-    keyed = facts.filter(F.col(key).isNotNull()).join(renamed, key, "left")
-    unkeyed = facts.filter(F.col(key).isNull()).select(
-        "*", *[F.lit(None).cast(renamed.schema[c].dataType).alias(c) for c in extra]
+    extra = [c for c in dim.columns if c != dim_key]
+    fact_key = F.when(F.col(key).isNull(), F.struct(F.lit(True).alias("n"), F.col(spread).cast("bigint").alias("v"))).otherwise(
+        F.struct(F.lit(False).alias("n"), F.col(key).cast("bigint").alias("v"))
     )
-    return keyed.unionByName(unkeyed)
+    dim_side = dim.select(
+        F.struct(F.lit(False).alias("n"), F.col(dim_key).cast("bigint").alias("v")).alias("_join_key"), *extra
+    )
+    joined = facts.withColumn("_join_key", fact_key).join(dim_side, "_join_key", "left")
+    return joined.drop("_join_key")
 
 
 def with_assignee_name(orders: DataFrame, employees: DataFrame) -> DataFrame:
