@@ -9,7 +9,7 @@ checks and the loader work from this one description.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
@@ -29,7 +29,8 @@ class TableSpec:
     nullable: tuple[str, ...] = ()
     unique_keys: tuple[tuple[str, ...], ...] = ()
     foreign_keys: tuple[ForeignKey, ...] = ()
-    parents: tuple[str, ...] = field(default=())
+    # Values for columns an insert leaves out: a literal, or "now" for the current time.
+    defaults: tuple[tuple[str, object], ...] = ()
 
     @property
     def id_column(self) -> str:
@@ -117,6 +118,7 @@ PRODUCTS = TableSpec(
     ]),
     "Products",
     unique_keys=(("name",),),
+    defaults=(("unit_price", 0), ("is_active", True)),
     foreign_keys=(ForeignKey("product_category_id", "product_categories", "product_category_id"),),
 )
 ORDER_HEADERS = TableSpec(
@@ -130,6 +132,7 @@ ORDER_HEADERS = TableSpec(
     ]),
     "Orders",
     nullable=("assigned_employee_id",),
+    defaults=(("ordered_at", "now"), ("status", "draft")),
     foreign_keys=(
         ForeignKey("department_id", "departments", "department_id"),
         ForeignKey("assigned_employee_id", "employees", "employee_id"),
@@ -147,6 +150,7 @@ ORDER_ITEMS = TableSpec(
     ]),
     "Order lines",
     unique_keys=(("order_id", "line_no"),),
+    defaults=(("quantity", 0), ("unit_price", 0)),
     foreign_keys=(
         ForeignKey("order_id", "order_headers", "order_id"),
         ForeignKey("product_id", "products", "product_id"),

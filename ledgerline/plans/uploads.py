@@ -25,6 +25,25 @@ from ledgerline.session import run_folder
 from ledgerline.sources.tables import Tables
 
 
+def uploads_from_files(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files under ``path`` as (upload_id, line_no, line) rows, so the same
+    queries read files as read the uploads table. Each file is one upload,
+    numbered by file path; lines keep their order within the file."""
+    from ledgerline.operators.ordering import number_rows
+
+    raw = spark.read.option("lineSep", "\n").text(path)
+    at = F.struct(F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
+    tagged = raw.select(F.col("_metadata.file_path").alias("_file"), F.col("value").alias("line"), at.alias("_at"))
+    numbered = number_rows(tagged, ["_at"], "_n")
+    firsts = numbered.groupBy("_file").agg(F.min("_n").alias("_first"))
+    files = number_rows(firsts, ["_file"], "upload_id")
+    return numbered.join(files, "_file").select(
+        F.col("upload_id").cast("bigint"),
+        (F.col("_n") - F.col("_first") + 1).cast("int").alias("line_no"),
+        "line",
+    )
+
+
 def cleaned_lines(csv_uploads: DataFrame) -> DataFrame:
     """Every raw line: BOM (leading, any line) and carriage returns removed, spaces trimmed."""
     cleaned = trim_spaces(strip_cr(strip_bom("line")))

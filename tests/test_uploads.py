@@ -198,3 +198,29 @@ def test_typed_rows_and_quarantine(spark, folder):
     assert sorted(norm_rows(loaded.collect()), key=sort_key) == sorted(norm_rows(want), key=sort_key)
     total = uploads.data_rows(t.csv_uploads).count()
     assert loaded.count() + quarantined.count() == total
+
+
+def test_files_read_as_uploads(spark, tmp_path):
+    # Two small CSV files made up for the test: a BOM, CRLF endings, a blank line.
+    (tmp_path / "a.csv").write_bytes("\ufeffmonth,company,amount\r\n2024-01,Acme,1.00\r\n\r\n2024-02,Acme,2.00\r\n".encode())
+    (tmp_path / "b.csv").write_bytes(b"month,company,amount\n2024-03,\"B, Inc\",3.50\n")
+    rows = uploads.uploads_from_files(spark, str(tmp_path))
+    grid = uploads.data_rows(rows).orderBy("upload_id", "row_no").collect()
+    assert [r["fields"] for r in grid] == [
+        ["2024-01", "Acme", "1.00"],
+        ["2024-02", "Acme", "2.00"],
+        ["2024-03", "B, Inc", "3.50"],
+    ]
+    assert grid[0]["header"] == ["month", "company", "amount"]
+
+
+def test_defaults_fill_only_omitted_columns(spark):
+    from ledgerline.model import ORDER_ITEMS, PRODUCTS
+    from ledgerline.operators.loading import apply_defaults
+
+    products = spark.createDataFrame([(1, 2, "Bolt", None)], "product_id long, product_category_id long, name string, unit_price decimal(12,2)")
+    row = apply_defaults(PRODUCTS, products).first()
+    assert row["unit_price"] is None and row["is_active"] is True
+    lines = spark.createDataFrame([(1, 1, 1, 5)], "order_item_id long, order_id long, line_no int, product_id long")
+    row = apply_defaults(ORDER_ITEMS, lines).first()
+    assert row["quantity"] == 0 and row["unit_price"] == 0
