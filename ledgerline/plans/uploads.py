@@ -20,7 +20,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.text import clean_line, csv_fields, is_blank, strip_bom, strip_cr, trim_spaces
+from ledgerline.functions.text import clean_line, csv_fields, csv_quote, is_blank, strip_bom, strip_cr, trim_spaces
+from ledgerline.model import PIVOT_KEY_LABEL
+from ledgerline.operators.ordering import number_rows
 from ledgerline.session import run_folder
 from ledgerline.sources.tables import Tables
 
@@ -29,8 +31,6 @@ def uploads_from_files(spark: SparkSession, path: str) -> DataFrame:
     """CSV files under ``path`` as (upload_id, line_no, line) rows, so the same
     queries read files as read the uploads table. Each file is one upload,
     numbered by file path; lines keep their order within the file."""
-    from ledgerline.operators.ordering import number_rows
-
     raw = spark.read.option("lineSep", "\n").text(path)
     at = F.struct(F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
     tagged = raw.select(F.col("_metadata.file_path").alias("_file"), F.col("value").alias("line"), at.alias("_at"))
@@ -231,19 +231,16 @@ def pivot_from_uploads_wide(t: Tables) -> DataFrame:
 def write_upload_pivots(t: Tables, target: str) -> None:
     """Write each upload's pivot as its own CSV text under ``<target>/upload_id=<id>/``:
     a header line (company label, then months), then one line per company."""
-    from ledgerline.functions.text import csv_quote
-    from ledgerline.model import PIVOT_KEY_LABEL
-
     wide = pivot_from_uploads_wide(t)
     header = wide.filter(F.col("company_pos") == 1).select(
         "upload_id",
         F.lit(0).alias("company_pos"),
-        F.concat_ws(",", F.lit(PIVOT_KEY_LABEL), F.concat_ws(",", F.transform("months", csv_quote))).alias("value"),
+        F.concat_ws(",", F.lit(PIVOT_KEY_LABEL), F.concat_ws(",", F.transform("months", lambda m: csv_quote(m)))).alias("value"),
     )
     body = wide.select(
         "upload_id",
         "company_pos",
-        F.concat_ws(",", csv_quote("company"), F.concat_ws(",", F.transform("amounts", csv_quote))).alias("value"),
+        F.concat_ws(",", csv_quote("company"), F.concat_ws(",", F.transform("amounts", lambda a: csv_quote(a)))).alias("value"),
     )
     (
         header.unionByName(body)
@@ -344,4 +341,6 @@ def run_upload_rows_typed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_pivot_from_uploads_wide(spark: SparkSession, folder: str) -> DataFrame:
-    return pivot_from_uploads_wide(Tables(spark, folder))
+    t = Tables(spark, folder)
+    write_upload_pivots(t, f"{run_folder(spark, 'upload_pivots')}/pivots")
+    return pivot_from_uploads_wide(t)

@@ -224,3 +224,26 @@ def test_defaults_fill_only_omitted_columns(spark):
     lines = spark.createDataFrame([(1, 1, 1, 5)], "order_item_id long, order_id long, line_no int, product_id long")
     row = apply_defaults(ORDER_ITEMS, lines).first()
     assert row["quantity"] == 0 and row["unit_price"] == 0
+
+
+def test_each_upload_gets_its_own_pivot_file(spark, sf001, tmp_path):
+    t = Tables(spark, sf001)
+    target = str(tmp_path / "pivots")
+    uploads.write_upload_pivots(t, target)
+    wide = uploads.pivot_from_uploads_wide(t).collect()
+    by_upload = {}
+    for r in wide:
+        by_upload.setdefault(r["upload_id"], []).append(r)
+    import os
+
+    folders = sorted(d for d in os.listdir(target) if d.startswith("upload_id="))
+    assert len(folders) == len(by_upload)
+    some = folders[0]
+    upload = int(some.split("=")[1])
+    lines = []
+    for part in sorted(f for f in os.listdir(f"{target}/{some}") if f.startswith("part-")):
+        with open(f"{target}/{some}/{part}", encoding="utf-8") as handle:
+            lines += handle.read().splitlines()
+    months = by_upload[upload][0]["months"]
+    assert lines[0] == ",".join(["会社名", *months])
+    assert len(lines) == 1 + len(by_upload[upload])
