@@ -313,7 +313,9 @@ def run_clean_upload_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_csv_import_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    return csv_import_uploads(Tables(spark, folder)).rows
+    result = csv_import_uploads(Tables(spark, folder))
+    result.errors.write.mode("overwrite").parquet(f"{run_folder(spark, 'uploads')}/errors")
+    return result.rows
 
 
 def run_csv_ragged_rows(spark: SparkSession, folder: str) -> DataFrame:
