@@ -252,7 +252,7 @@ def test_each_upload_gets_its_own_pivot_file(spark, sf001, tmp_path):
 def test_upload_without_content_is_an_error(spark):
     # Lines made up for the test: upload 7 holds only a BOM, spaces and a carriage return.
     rows = spark.createDataFrame(
-        [(7, 1, "﻿"), (7, 2, "   "), (7, 3, "\r"), (8, 1, "month,company,amount"), (8, 2, "2024-01,A,1")],
+        [(7, 1, "\ufeff"), (7, 2, "   "), (7, 3, "\r"), (8, 1, "month,company,amount"), (8, 2, "2024-01,A,1")],
         "upload_id long, line_no int, line string",
     )
     assert [r["upload_id"] for r in uploads.empty_uploads(rows).collect()] == [7]
