@@ -63,14 +63,20 @@ def duplicate_keys(spec: TableSpec, rows: DataFrame) -> DataFrame:
 
 def orphans(spec: TableSpec, rows: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
     """(child_table, child_column, child_id, missing_value) for non-null foreign
-    keys that name no parent row."""
+    keys that name no parent row.
+
+    The distinct values of the key are checked against the parent first; only
+    the child rows holding a missing value are then picked out, so the child
+    table is never shuffled on a (possibly skewed) key against its parent.
+    """
     frames = []
     for fk in spec.foreign_keys:
-        parent_ids = parents[fk.parent].select(F.col(fk.parent_column).alias("_parent_key")).distinct()
+        parent_ids = parents[fk.parent].select(F.col(fk.parent_column).cast("bigint").alias("_value")).distinct()
         child = rows.select(
             F.col(spec.id_column).cast("bigint").alias("child_id"), F.col(fk.column).cast("bigint").alias("_value")
         ).filter(F.col("_value").isNotNull())
-        missing = child.join(parent_ids, F.col("_value") == F.col("_parent_key"), "left_anti")
+        missing_values = child.select("_value").distinct().join(parent_ids, "_value", "left_anti")
+        missing = child.join(missing_values, "_value", "left_semi")
         frames.append(
             missing.select(
                 F.lit(spec.name).alias("child_table"),

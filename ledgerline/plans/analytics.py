@@ -44,12 +44,19 @@ def region_detail_reconciliation(t: Tables, start=DEFAULT_START, end=DEFAULT_END
     products = t.products.select("product_id", "product_category_id")
     categories = t.product_categories.select("product_category_id", F.lit(True).alias("_named"))
     named = products.join(categories, "product_category_id").select("product_id", "_named")
-    lines = line_facts(t).join(org, "order_id").join(named, "product_id", "left")
-    amount = line_amount()
+    # Lines are reduced to one row per (region, product) before the product
+    # join, so a product on a large share of lines adds no join skew.
+    per_product = (
+        line_facts(t)
+        .join(org, "order_id")
+        .groupBy("region_name", "product_id")
+        .agg(F.sum(line_amount()).alias("_amount"), F.count(F.lit(1)).alias("_lines"))
+    )
+    lines = per_product.join(named, "product_id", "left")
     per_region = lines.groupBy("region_name").agg(
-        F.sum(F.when(F.col("_named"), amount)).alias("_details"),
-        F.sum(amount).alias("_summary"),
-        F.count_if(F.col("_named").isNull()).alias("_unnamed"),
+        F.sum(F.when(F.col("_named"), F.col("_amount"))).alias("_details"),
+        F.sum("_amount").alias("_summary"),
+        F.sum(F.when(F.col("_named").isNull(), F.col("_lines")).otherwise(0)).cast("bigint").alias("_unnamed"),
     )
     regions = t.regions.select(F.col("name").alias("region_name")).distinct()
     joined = regions.join(per_region, "region_name", "left")
