@@ -34,7 +34,7 @@ from ledgerline.plans.reports import (
     summary_rows,
 )
 from ledgerline.session import run_folder
-from ledgerline.sources.csv_files import bom_header, ordered_lines, read_lines, write_single_file
+from ledgerline.sources.csv_files import as_file_lines, bom_header, ordered_lines, write_single_file
 from ledgerline.sources.tables import Tables
 
 
@@ -186,27 +186,32 @@ def csv_round_trip(t: Tables, folder: str, start=DEFAULT_START, end=DEFAULT_END)
     ).filter(F.col("problem").isNotNull())
 
 
+def _written(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
+    """Write ``lines`` as the one file ``target``; return them as the file holds them."""
+    write_single_file(lines, target, run_folder(spark, "staging"))
+    return as_file_lines(lines)
+
+
 def run_order_summary_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    target = export_order_summary(t, f"{run_folder(spark, 'exports')}/order_summary.csv")
-    return read_lines(spark, target)
+    return _written(spark, summary_csv_lines(t), f"{run_folder(spark, 'exports')}/order_summary.csv")
 
 
 def run_monthly_sales_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return read_lines(spark, export_monthly_sales(t, run_folder(spark, "exports")))
+    target = f"{run_folder(spark, 'exports')}/{monthly_file_name(DEFAULT_START, DEFAULT_END)}"
+    return _written(spark, monthly_lines(t, DEFAULT_START, DEFAULT_END, bom=False), target)
 
 
 def run_csv_export_bom_unquoted(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    target = export_monthly_sales_bom(t, f"{run_folder(spark, 'exports')}/monthly_sales_bom.txt")
-    return read_lines(spark, target)
+    target = f"{run_folder(spark, 'exports')}/monthly_sales_bom.txt"
+    return _written(spark, monthly_lines(t, DEFAULT_START, DEFAULT_END, bom=True), target)
 
 
 def run_pivot_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    target = export_pivot(t, f"{run_folder(spark, 'exports')}/sales_pivot.csv")
-    return read_lines(spark, target)
+    return _written(spark, pivot_lines(t), f"{run_folder(spark, 'exports')}/sales_pivot.csv")
 
 
 def run_order_details_per_region_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,7 +24,7 @@ from ledgerline.model import DETAIL_LABELS, SUMMARY_LABELS
 from ledgerline.operators.canonical import order_line_stats, unique_orders
 from ledgerline.plans.reports import DEFAULT_END, DEFAULT_REGION, DEFAULT_START, line_facts
 from ledgerline.session import run_folder
-from ledgerline.sources.csv_files import ordered_lines, read_lines, write_single_file
+from ledgerline.sources.csv_files import as_file_lines, ordered_lines, write_single_file
 from ledgerline.sources.tables import Tables
 
 _TEMPLATES = Path(__file__).resolve().parent / "templates"
@@ -88,16 +88,23 @@ def csv_line_for(df: DataFrame, quote_empty: bool = False):
     return join_fields(values)
 
 
-def export_template_csv(
-    t: Tables, sql: str, params: dict[str, object], target: str, labels: dict[str, str] | None = None
-) -> str:
-    """Run a template and write its rows, in the template's order, as one CSV
-    file at ``target`` with a header of display labels (or column names)."""
+def template_csv_lines(
+    t: Tables, sql: str, params: dict[str, object], labels: dict[str, str] | None = None
+) -> DataFrame:
+    """A template's rows, in the template's order, as numbered CSV lines under
+    a header of display labels (or column names)."""
     result = run_template(t, sql, params)
     # Ids follow the template's own ORDER BY: partitions of a sorted result are in order.
     numbered = result.withColumn("_row", F.monotonically_increasing_id())
     header = ",".join((labels or {}).get(c, c) for c in result.columns)
-    lines = ordered_lines(numbered, csv_line_for(result), [numbered["_row"]], header)
+    return ordered_lines(numbered, csv_line_for(result), [numbered["_row"]], header)
+
+
+def export_template_csv(
+    t: Tables, sql: str, params: dict[str, object], target: str, labels: dict[str, str] | None = None
+) -> str:
+    """Run a template and write its rows as one CSV file at ``target``."""
+    lines = template_csv_lines(t, sql, params, labels)
     return write_single_file(lines, target, run_folder(t.spark, "staging"))
 
 
@@ -130,8 +137,9 @@ def run_order_details_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     params = {"region": DEFAULT_REGION, "start_date": DEFAULT_START, "end_date": DEFAULT_END}
     target = f"{run_folder(spark, 'exports')}/order_details_by_region.csv"
-    export_template_csv(t, template("order_details_by_region"), params, target, DETAIL_LABELS)
-    return read_lines(spark, target)
+    lines = template_csv_lines(t, template("order_details_by_region"), params, DETAIL_LABELS)
+    write_single_file(lines, target, run_folder(spark, "staging"))
+    return as_file_lines(lines)
 
 
 def run_order_summary_sql_function(spark: SparkSession, folder: str) -> DataFrame:

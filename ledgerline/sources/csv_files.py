@@ -23,8 +23,9 @@ from ledgerline.operators.ordering import number_rows
 
 
 def ordered_lines(body: DataFrame, line: Column, order_by: list[Column], header: str | None) -> DataFrame:
-    """One ``value`` column: the header (if any) then each body row's ``line``,
-    globally sorted by ``order_by``."""
+    """(line_no, value): the header (if any) then each body row's ``line``,
+    numbered in ``order_by`` order and physically in that order, partition by
+    partition, so writing the parts in name order writes the file in order."""
     spark = body.sparkSession
     keyed = body.select(F.lit(1).alias("_head"), *[c.alias(f"_k{i}") for i, c in enumerate(order_by)], line.alias("value"))
     if header is not None:
@@ -35,12 +36,19 @@ def ordered_lines(body: DataFrame, line: Column, order_by: list[Column], header:
         )
         keyed = head.unionByName(keyed)
     keys = [F.col("_head")] + [F.col(f"_k{i}").asc_nulls_last() for i in range(len(order_by))]
-    return keyed.orderBy(*keys).select("value")
+    numbered = number_rows(keyed, keys, "line_no")
+    return numbered.select(F.col("line_no").cast("int").alias("line_no"), "value").sortWithinPartitions("line_no")
 
 
 def write_parts(lines: DataFrame, folder: str) -> None:
-    """Write ordered ``value`` lines as LF-terminated UTF-8 text parts, replacing the folder."""
-    lines.write.mode("overwrite").option("lineSep", "\n").text(folder)
+    """Write ordered (line_no, value) lines as LF-terminated UTF-8 text parts,
+    replacing the folder."""
+    lines.select("value").write.mode("overwrite").option("lineSep", "\n").text(folder)
+
+
+def as_file_lines(lines: DataFrame) -> DataFrame:
+    """The (line_no, line) view of ordered lines, as a reader of the file sees them."""
+    return lines.select("line_no", F.col("value").alias("line"))
 
 
 def _hadoop(spark: SparkSession, path: str):
