@@ -94,7 +94,7 @@ def pivot_lines(t: Tables, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     wide = sales_pivot_from_long(monthly_company_sales(t, start, end), start, end)
     line = join_fields([always_quoted("company_name"), *[bare(F.col(f"`{m}`")) for m in months]])
     header = ",".join([PIVOT_KEY_LABEL, *months])
-    return ordered_lines(wide, line, [F.col("row_no")], header)
+    return ordered_lines(wide, line, [F.col("first_month"), F.col("company_name")], header)
 
 
 def export_pivot(t: Tables, target: str, start=DEFAULT_START, end=DEFAULT_END) -> str:

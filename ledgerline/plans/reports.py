@@ -43,7 +43,6 @@ from ledgerline.operators.hierarchy import (
     join_products,
     with_assignee_name,
 )
-from ledgerline.operators.ordering import number_rows
 from ledgerline.sources.tables import Tables
 
 DEFAULT_START = "2024-01-01"
@@ -225,18 +224,19 @@ def sales_pivot_from_long(long: DataFrame, start=DEFAULT_START, end=DEFAULT_END)
     """Reshape (month, company_name, sales) rows onto calendar months.
 
     Rows follow the order in which companies first appear in ``long``'s
-    (month, company_name) order; when a cell is given twice the later row
-    wins; months outside the calendar range get no column, though their
-    companies keep a row. Adds ``row_no`` for the row order.
+    (month, company_name) order, i.e. by ``first_month`` then name; when a
+    cell is given twice the later row wins; months outside the calendar
+    range get no column, though their companies keep a row.
     """
     months = calendar_months(as_date(start), as_date(end))
     position = F.struct("month", "company_name")
     wide = pivot_months(long, ["company_name"], months, F.max_by("sales", position))
-    first = long.groupBy("company_name").agg(F.min(position).alias("_first"))
-    ordered = number_rows(wide.join(first, "company_name"), ["_first"])
-    return ordered.select(
-        "row_no", "company_name", *[F.col(f"`{m}`").cast(TOTAL).alias(m) for m in months]
-    ).orderBy("row_no")
+    first = long.groupBy("company_name").agg(F.min("month").alias("first_month"))
+    return (
+        wide.join(first, "company_name")
+        .select("first_month", "company_name", *[F.col(f"`{m}`").cast(TOTAL).alias(m) for m in months])
+        .orderBy("first_month", "company_name")
+    )
 
 
 def run_order_summary(spark: SparkSession, folder: str) -> DataFrame:
