@@ -88,3 +88,37 @@ def prior_maximum(
         .withColumn(column, F.greatest(F.col("_local"), F.col("_carried")))
         .drop("_part", "_local", "_carried")
     )
+
+
+def number_within_groups(
+    df: DataFrame, group: str, order_by: str, column: str, partitions: int | None = None
+) -> DataFrame:
+    """Adds ``column`` = 1, 2, 3 ... within each ``group`` following ``order_by``
+    (unique within a group).
+
+    A window partitioned by the group would put a whole group in one task.
+    Here rows are range-partitioned on (group, order_by), so a large group
+    spreads over many partitions; each partition counts the run of every
+    group it holds, and a group's offsets are summed over the partitions
+    before it.
+    """
+    n = _partitions(df, partitions)
+    ranged = df.repartitionByRange(n, group, order_by).sortWithinPartitions(group, order_by)
+    tagged = _materialize(
+        ranged.withColumn("_row_id", F.monotonically_increasing_id()).select(
+            "*",
+            F.shiftright(F.col("_row_id"), _POSITION_BITS).alias("_part"),
+            F.col("_row_id").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)).alias("_pos"),
+        )
+    )
+    runs = tagged.groupBy("_part", group).agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_size"))
+    # A group's runs number at most ``n``: one per partition it spans.
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = runs.select(
+        "_part", group, "_start", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset")
+    )
+    return (
+        tagged.join(offsets, ["_part", group])
+        .withColumn(column, (F.col("_offset") + F.col("_pos") - F.col("_start") + F.lit(1)).cast("int"))
+        .drop("_row_id", "_part", "_pos", "_start", "_offset")
+    )

@@ -17,12 +17,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import clean_line, csv_fields, csv_quote, is_blank, strip_bom, strip_cr, trim_spaces
 from ledgerline.model import PIVOT_KEY_LABEL
-from ledgerline.operators.ordering import number_rows
+from ledgerline.operators.ordering import number_rows, number_within_groups
 from ledgerline.session import run_folder
 from ledgerline.sources.tables import Tables
 
@@ -60,18 +60,20 @@ def parsed_lines(csv_uploads: DataFrame) -> DataFrame:
 
 
 def content_lines(csv_uploads: DataFrame) -> DataFrame:
-    """Non-blank lines of each upload, numbered within it: ``position`` 1 is the header."""
+    """Non-blank lines of each upload, numbered within it: ``position`` 1 is the header.
+
+    Numbering and the header lookup are distributed, so one very large
+    upload is still spread over many tasks.
+    """
     text = clean_line("line", F.col("line_no") == F.lit(1))
-    kept = csv_uploads.select("upload_id", "line_no", text.alias("text")).filter(~is_blank("text"))
-    in_file = Window.partitionBy("upload_id").orderBy("line_no")
-    return kept.select(
-        "upload_id",
-        "line_no",
-        "text",
-        csv_fields("text").alias("fields"),
-        F.row_number().over(in_file).alias("position"),
-        F.first(csv_fields("text")).over(in_file).alias("header"),
+    kept = (
+        csv_uploads.select("upload_id", "line_no", text.alias("text"))
+        .filter(~is_blank("text"))
+        .withColumn("fields", csv_fields("text"))
     )
+    numbered = number_within_groups(kept, "upload_id", "line_no", "position")
+    headers = kept.groupBy("upload_id").agg(F.min_by("fields", "line_no").alias("header"))
+    return numbered.join(headers, "upload_id").select("upload_id", "line_no", "text", "fields", "position", "header")
 
 
 GRID_COLUMNS = ["upload_id", "row_no", "line_no", "header", "fields"]
@@ -174,8 +176,7 @@ def first_seen(rows: DataFrame, key: str, position: str) -> DataFrame:
     """Distinct ``key`` values per upload in order of first appearance:
     (upload_id, key, first_line, ``position``)."""
     firsts = rows.groupBy("upload_id", key).agg(F.min("line_no").alias("first_line"))
-    order = Window.partitionBy("upload_id").orderBy("first_line")
-    return firsts.withColumn(position, F.row_number().over(order).cast("int"))
+    return number_within_groups(firsts, "upload_id", "first_line", position)
 
 
 def upload_companies_first_seen(t: Tables) -> DataFrame:
