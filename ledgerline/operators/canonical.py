@@ -7,15 +7,17 @@ Raw extracts carry redelivered rows. The rules:
   share ``(order_id, line_no)`` only the smallest ``order_item_id`` counts
   (later ids are re-sends).
 
-Both facts are keyed by ``order_id`` after deduplication: lines are hash
-partitioned by ``order_id`` once, and the window that drops re-sends, the
-per-order aggregate and the join to orders all reuse that partitioning, so
-the largest table crosses the network a single time.
+Both rules are aggregations, not windows: copies and re-sends collapse in
+a partial aggregate on each map task before anything is shuffled, so even
+a group of copies holding a large share of all rows never lands whole in
+one task. The lines cross the network once, keyed by (order_id, line_no);
+per-order figures are then aggregated partially again, so what is shuffled
+by order_id is one small row per order and map task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.amounts import QUANTITY_TOTAL, TOTAL, line_amount
@@ -29,19 +31,22 @@ def unique_orders(order_headers: DataFrame, condition: Column | None = None) ->
 
 
 def counted_lines(order_items: DataFrame) -> DataFrame:
-    """Lines that count: per (order_id, line_no) the row with the smallest order_item_id."""
-    first = Window.partitionBy("order_id", "line_no").orderBy("order_item_id")
-    return (
-        order_items.repartition("order_id")
-        .withColumn("_line_rank", F.row_number().over(first))
-        .filter(F.col("_line_rank") == 1)
-        .drop("_line_rank")
-    )
+    """Lines that count: per (order_id, line_no) the row with the smallest order_item_id.
+
+    Each column is taken with ``min_by`` on order_item_id, so the values come
+    from that one row (exact copies are identical) and the aggregate stays a
+    partial hash aggregate.
+    """
+    values = [c for c in ("product_id", "quantity", "unit_price") if c in order_items.columns]
+    return order_items.groupBy("order_id", "line_no").agg(
+        F.min("order_item_id").alias("order_item_id"),
+        *[F.min_by(c, "order_item_id").alias(c) for c in values],
+    ).select("order_item_id", "order_id", "line_no", *values)
 
 
 def distinct_lines(order_items: DataFrame) -> DataFrame:
     """Every distinct order_item_id (exact copies collapse), re-sends kept."""
-    return order_items.repartition("order_id").dropDuplicates(["order_id", "order_item_id"])
+    return order_items.dropDuplicates(["order_item_id"])
 
 
 def lines_with_amount(lines: DataFrame) -> DataFrame:
@@ -51,7 +56,6 @@ def lines_with_amount(lines: DataFrame) -> DataFrame:
 def order_line_stats(lines: DataFrame) -> DataFrame:
     """Per order_id: item_count, null_amount_lines, total_amount, total_quantity.
 
-    Runs on lines already partitioned by order_id, so it adds no shuffle.
     total_amount and total_quantity are null when no line has a value.
     """
     amount = line_amount()

@@ -47,13 +47,14 @@ def test_date_bounds_reach_the_scan(spark, sf0001, name):
     assert pushed and "GreaterThanOrEqual(ordered_at" in pushed[0]
 
 
-def test_lines_cross_the_network_once(spark, sf0001):
+def test_lines_cross_the_network_once_after_collapsing_copies(spark, sf0001):
     text = plan_text(reports.run_order_summary(spark, sf0001), mode="simple")
     physical = text.split("== Physical Plan ==")[-1]
     line_scans = [line for line in physical.splitlines() if "FileScan parquet" in line and "line_no" in line]
     assert len(line_scans) == 1
-    line_exchanges = re.findall(r"Exchange hashpartitioning\(order_id#\d+L, \d+\), REPARTITION_BY_COL", physical)
+    line_exchanges = re.findall(r"Exchange hashpartitioning\(order_id#\d+L, line_no#\d+, \d+\)", physical)
     assert len(line_exchanges) == 1
+    assert "partial_min_by" in physical
     assert "Union" not in physical
 
 
