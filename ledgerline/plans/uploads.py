@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import clean_line, csv_fields, csv_quote, is_blank, strip_bom, strip_cr, trim_spaces
@@ -174,9 +174,14 @@ def upload_last_value_per_key(t: Tables) -> DataFrame:
 
 def first_seen(rows: DataFrame, key: str, position: str) -> DataFrame:
     """Distinct ``key`` values per upload in order of first appearance:
-    (upload_id, key, first_line, ``position``)."""
+    (upload_id, key, first_line, ``position``).
+
+    The window holds one row per distinct value in an upload (companies or
+    months), bounded by those dimensions rather than by the upload's size.
+    """
     firsts = rows.groupBy("upload_id", key).agg(F.min("line_no").alias("first_line"))
-    return number_within_groups(firsts, "upload_id", "first_line", position)
+    order = Window.partitionBy("upload_id").orderBy("first_line")
+    return firsts.withColumn(position, F.row_number().over(order).cast("int"))
 
 
 def upload_companies_first_seen(t: Tables) -> DataFrame:
