@@ -248,10 +248,11 @@ def write_upload_pivots(t: Tables, target: str) -> None:
         "company_pos",
         F.concat_ws(",", csv_quote("company"), F.concat_ws(",", F.transform("amounts", lambda a: csv_quote(a)))).alias("value"),
     )
+    # One global sort: a large upload spans several tasks, whose ordered parts
+    # together form its file; the header (position 0) sorts first.
     (
         header.unionByName(body)
-        .repartition("upload_id")
-        .sortWithinPartitions("upload_id", "company_pos")
+        .orderBy("upload_id", "company_pos")
         .drop("company_pos")
         .write.mode("overwrite")
         .partitionBy("upload_id")
