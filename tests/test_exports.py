@@ -68,3 +68,24 @@ def test_pivot_rows_follow_first_appearance(spark, sf0001):
     lines = [r["line"] for r in read_lines(spark, target).orderBy("line_no").collect()]
     assert lines[0].startswith("会社名,2024-01,") and lines[0].endswith(",2024-12")
     assert all(line.startswith('"') for line in lines[1:])
+
+
+def test_one_labelled_file_per_region(spark, sf001):
+    import os
+
+    t = Tables(spark, sf001)
+    target = f"{run_folder(spark, 'test-export')}/by_region"
+    exports.export_details_per_region(t, target)
+    rows = exports.details_for_all_regions(t).collect()
+    expected = {}
+    for r in rows:
+        expected[r["region_name"]] = expected.get(r["region_name"], 0) + 1
+    folders = sorted(d for d in os.listdir(target) if d.startswith("region_name="))
+    assert len(folders) == len(expected)
+    for folder in folders:
+        lines = []
+        for part in sorted(f for f in os.listdir(f"{target}/{folder}") if f.startswith("part-")):
+            with open(f"{target}/{folder}/{part}", encoding="utf-8") as handle:
+                lines += handle.read().splitlines()
+        assert lines[0] == "会社名,部署名,商品分類,日付,商品名,数量,単価,合計"
+        assert len(lines) - 1 == expected[folder[len("region_name="):]]
