@@ -47,6 +47,9 @@ def shared_folder(spark: SparkSession) -> str:
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if folder:
+        if not spark.sparkContext.getCheckpointDir():
+            # DataFrame.checkpoint writes under the context's folder: register the named one.
+            spark.sparkContext.setCheckpointDir(folder)
         return folder.rstrip("/")
     folder = spark.sparkContext.getCheckpointDir()
     if folder:
