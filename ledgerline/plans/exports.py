@@ -147,6 +147,12 @@ def csv_round_trip(t: Tables, folder: str, start=DEFAULT_START, end=DEFAULT_END)
     """Write the order summary as CSV, read it back by position with its types,
     and list every order_id that is missing, extra or changed."""
     target = export_order_summary(t, f"{folder.rstrip('/')}/order_summary.csv", start, end)
+    return summary_file_problems(t, target, start, end)
+
+
+def summary_file_problems(t: Tables, target: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Compare an order summary CSV file with the report: (order_id, problem)
+    for rows missing from the file, extra in it, or changed."""
     original = summary_rows(t, closed_range("ordered_at", as_date(start), as_date(end))).select(
         *SUMMARY_COLUMNS[:-1], F.col("total_amount").cast(TOTAL)
     )

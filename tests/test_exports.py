@@ -89,3 +89,20 @@ def test_one_labelled_file_per_region(spark, sf001):
                 lines += handle.read().splitlines()
         assert lines[0] == "会社名,部署名,商品分類,日付,商品名,数量,単価,合計"
         assert len(lines) - 1 == expected[folder[len("region_name="):]]
+
+
+def test_round_trip_check_finds_tampering(spark, sf0001, tmp_path):
+    t = Tables(spark, sf0001)
+    target = exports.export_order_summary(t, f"{run_folder(spark, 'test-export')}/summary.csv")
+    with open(target, encoding="utf-8") as handle:
+        lines = handle.read().splitlines()
+    changed_id = lines[1].split(",")[0]
+    missing_id = lines[2].split(",")[0]
+    # A deliberately corrupted copy made for the test: one total altered, one line dropped.
+    fields = lines[1].split(",")
+    fields[-1] = "1.2345"
+    tampered = [lines[0], ",".join(fields)] + lines[3:]
+    copy = tmp_path / "tampered.csv"
+    copy.write_text("\n".join(tampered) + "\n", encoding="utf-8")
+    problems = {(r["order_id"], r["problem"]) for r in exports.summary_file_problems(t, str(copy)).collect()}
+    assert problems == {(int(changed_id), "changed"), (int(missing_id), "missing")}
