@@ -33,7 +33,7 @@ _LETTER = r"[^\W\d_²]"
 #: A line break, or letters or other characters with the blanks before them.
 _PARTS = re.compile(rf"\n|{BLANK}*{_LETTER}+|{BLANK}*(?:(?!{_LETTER})[^{BLANK}\n])+|{BLANK}+")
 #: Words that a worker remembers before it starts a new generation.
-_REMEMBERED = 300_000
+_REMEMBERED = 100_000
 #: Characters up to which a word's agenda is a plain list.
 _SHORT = 40
 _LOADED: dict[str, PieceTokenizer] = {}

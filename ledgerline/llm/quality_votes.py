@@ -28,6 +28,8 @@ _SYMBOLS = "#*$%&|<>"
 _SPACES = " \t\n\x0b\x0c\r"
 _PUNCTUATION = string.punctuation.encode()
 _UPPER = re.compile(r"[A-ZÀ-ÖØ-Þ]")
+#: First guesses: the share of good texts, how often a rule votes good on them and bad on the others.
+_SHARE, _SPARES_GOOD, _CATCHES_BAD = 0.8, 0.95, 0.4
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -100,12 +102,13 @@ def posterior_good(patterns: np.ndarray, documents: np.ndarray) -> np.ndarray:
     """Probability of a good text for each combination of votes, from how many documents have it.
 
     Expectation-maximisation with two classes. Each rule has its own accuracy on
-    good and on bad texts; an abstention says nothing. Every accuracy starts at
-    0.8 with some weight, so a rule that never votes bad changes nothing.
+    good and on bad texts; an abstention says nothing. The estimates start from,
+    and are held with some weight to, what such rules are like: they seldom accuse
+    a good text, and each catches only some kinds of bad ones.
     """
     given = _digits(patterns)
     good, bad = (given == GOOD).astype(float), (given == BAD).astype(float)
-    share, right_good, right_bad = 0.8, np.full(len(RULES), 0.8), np.full(len(RULES), 0.8)
+    share, right_good, right_bad = _SHARE, np.full(len(RULES), _SPARES_GOOD), np.full(len(RULES), _CATCHES_BAD)
     prior = 0.01 * documents.sum() + 1
     chance = np.zeros(len(patterns))
     for _ in range(200):
@@ -116,9 +119,9 @@ def posterior_good(patterns: np.ndarray, documents: np.ndarray) -> np.ndarray:
         if done:
             break
         of_good, of_bad = chance * documents, (1 - chance) * documents
-        share = (of_good.sum() + 0.8 * prior) / (documents.sum() + prior)
-        right_good = (of_good @ good + 0.8 * prior) / (of_good @ (good + bad) + prior)
-        right_bad = (of_bad @ bad + 0.8 * prior) / (of_bad @ (good + bad) + prior)
+        share = (of_good.sum() + _SHARE * prior) / (documents.sum() + prior)
+        right_good = (of_good @ good + _SPARES_GOOD * prior) / (of_good @ (good + bad) + prior)
+        right_bad = (of_bad @ bad + _CATCHES_BAD * prior) / (of_bad @ (good + bad) + prior)
     return chance
 
 
