@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.session import configure, shared_folder
+from ledgerline.session import configure, run_folder, shared_folder
 from ledgerline.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -33,6 +33,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Like ``checkpointed`` for large tables: written as Parquet, which takes far less room."""
+    path = run_folder(df.sparkSession, "tables")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def with_row(docs: DataFrame, *columns: Column) -> DataFrame:
     """Whole rows as one struct ``row`` beside ``columns``, so that no input
     column can clash with what an operator adds."""
