@@ -204,12 +204,20 @@ class _Model:
         return np.where(counts > 0, self.discounted(counts, self.word_factors) / (self.tokens + 1), self.unknown)
 
 
-def _score_blocks(model: _Model, buckets: int, id_type: pa.DataType) -> Callable:
-    """Rows of two sorts: a text's score without its backoff weights (nth is set), and questions
+_SCORES = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
+_SCORED = (
+    "block long, n_tokens array<long>, n_known array<long>, base_score array<double>, score array<double>, bucket int, "
+    "keys array<long>, seen array<float>, lower array<float>, after array<int>, texts array<int>"
+)
+_WEIGHTS = "block long, texts array<int>, weights array<double>"
+
+
+def _score_blocks(model: _Model, buckets: int) -> Callable:
+    """Rows of two sorts: the scores of a block's texts without their backoff weights, and questions
     for the weights (bucket is set): what each first word has used up, and which texts back off after it."""
     schema = pa.schema([
-        ("block", pa.int64()), ("nth", pa.int32()), ("doc_id", id_type), ("held_out", pa.bool_()), ("n_tokens", pa.int64()),
-        ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64()), ("bucket", pa.int32()),
+        ("block", pa.int64()), ("n_tokens", pa.list_(pa.int64())), ("n_known", pa.list_(pa.int64())),
+        ("base_score", pa.list_(pa.float64())), ("score", pa.list_(pa.float64())), ("bucket", pa.int32()),
         ("keys", pa.list_(pa.int64())), ("seen", pa.list_(pa.float32())), ("lower", pa.list_(pa.float32())),
         ("after", pa.list_(pa.int32())), ("texts", pa.list_(pa.int32())),
     ])
@@ -234,11 +242,10 @@ def _score_blocks(model: _Model, buckets: int, id_type: pa.DataType) -> Callable
             texts = len(block.held_out)
             base = np.log10((words + 1) / (model.tokens + model.kinds + 1))
             sums = [np.bincount(block.text, weights=w, minlength=texts) for w in (np.ones(len(block.text)), words[block.tokens] > 0, base[block.tokens], value[block.pair])]
-            none = [None] * texts
             yield _table({
-                "block": [row["block"].as_py()] * texts, "nth": np.arange(texts), "doc_id": row["ids"].as_py(), "held_out": block.held_out,
-                "n_tokens": sums[0].astype(np.int64), "n_known": sums[1].astype(np.int64), "base_score": sums[2], "score": sums[3],
-                **dict.fromkeys(("bucket", "keys", "seen", "lower", "after", "texts"), none),
+                "block": [row["block"].as_py()], "n_tokens": [sums[0].astype(np.int64)], "n_known": [sums[1].astype(np.int64)],
+                "base_score": [sums[2]], "score": [sums[3]],
+                **dict.fromkeys(("bucket", "keys", "seen", "lower", "after", "texts"), [None]),
             }, schema)
             size = len(block.words)
             used = np.bincount(block.first[owned], weights=upper[owned], minlength=size)
@@ -254,7 +261,7 @@ def _score_blocks(model: _Model, buckets: int, id_type: pa.DataType) -> Callable
                 yield _table({
                     "block": [row["block"].as_py()], "bucket": [bucket], "keys": [block.words[at].view(np.int64)],
                     "seen": [used[at]], "lower": [below[at]], "after": [times[at]], "texts": [block.text[backs[reach]]],
-                    **dict.fromkeys(("nth", "doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"), [None]),
+                    **dict.fromkeys(_SCORES, [None]),
                 }, schema)
 
     return score
@@ -270,13 +277,29 @@ def _answer_weights(asked: pa.Table) -> pa.Table:
     each = np.repeat(weight[same], flat["after"])
     block = np.repeat(np.arange(asked.num_rows), lists["texts"].value_lengths().to_numpy())
     texts, of = np.unique(block << 32 | flat["texts"], return_inverse=True)
+    offsets = pa.array(np.searchsorted(texts >> 32, np.arange(asked.num_rows + 1)).astype(np.int32))
+    sums = np.bincount(of, weights=each, minlength=len(texts)).astype(np.float64)
     return pa.table({
-        "block": asked["block"].combine_chunks().take(pa.array(texts >> 32)),
-        "nth": pa.array((texts & 0xFFFFFFFF).astype(np.int32)),
-        "weights": pa.array(np.bincount(of, weights=each, minlength=len(texts)).astype(np.float64)),
+        "block": asked["block"],
+        "texts": pa.ListArray.from_arrays(offsets, pa.array((texts & 0xFFFFFFFF).astype(np.int32))),
+        "weights": pa.ListArray.from_arrays(offsets, pa.array(sums)),
     })
 
 
+def _add_weights(schema: T.StructType) -> Callable:
+    """One row per text, with its backoff weights in the score."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            scores = row["score"].values.to_numpy().copy()
+            for part in row["parts"].as_py() or ():
+                scores[part["texts"]] += part["weights"]
+            columns = [row[name].values for name in ("ids", "held_out", "n_tokens", "n_known", "base_score")]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(scores)], schema.names)
+
+    return add
+
+
 def score_texts(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, held_out, text), one row each: doc_id, held_out, n_tokens, n_known, train_tokens,
     base_score (single words, one added to each count) and score, both log10 of the text's probability.
@@ -300,21 +323,18 @@ def score_texts(docs: DataFrame) -> DataFrame:
     per_block = answers.where("block is not null").groupBy("block").agg(
         F.collect_list(F.struct("kind", "bucket", "totals")).alias("answers")
     )
-    schema = T.StructType().add("block", "long").add("nth", "integer").add(field(docs, "doc_id")).add("held_out", "boolean")
-    for name, kind in (("n_tokens", "long"), ("n_known", "long"), ("base_score", "double"), ("score", "double"), ("bucket", "integer")):
-        schema = schema.add(name, kind)
-    for name, kind in (("keys", T.LongType()), ("seen", T.FloatType()), ("lower", T.FloatType()), ("after", T.IntegerType()), ("texts", T.IntegerType())):
-        schema = schema.add(name, T.ArrayType(kind))
-    id_type = docs.select("doc_id").limit(0).toArrow().schema.field(0).type
-    scored = stored(blocks.join(per_block, "block").mapInArrow(_score_blocks(model, buckets, id_type), schema))
-    weights = (
+    scored = stored(blocks.join(per_block, "block").mapInArrow(_score_blocks(model, buckets), _SCORED))
+    parts = (
         scored.where("bucket is not null").select("block", "bucket", "keys", "seen", "lower", "after", "texts")
-        .groupBy("bucket").applyInArrow(_answer_weights, "block long, nth int, weights double")
-        .groupBy("block", "nth").agg(F.sum("weights").alias("weights"))
+        .groupBy("bucket").applyInArrow(_answer_weights, _WEIGHTS)
+        .groupBy("block").agg(F.collect_list(F.struct("texts", "weights")).alias("parts"))
     )
-    return scored.where("nth is not null").join(weights, ["block", "nth"], "left").select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
-        "base_score", (F.col("score") + F.coalesce("weights", F.lit(0.0))).alias("score"),
+    result = T.StructType([field(docs, "doc_id")]).add("held_out", "boolean")
+    for name, kind in _SCORES.items():
+        result = result.add(name, kind)
+    whole = scored.where("bucket is null").select("block", *_SCORES).join(blocks.select("block", "ids", "held_out"), "block")
+    return whole.join(parts, "block", "left").mapInArrow(_add_weights(result), result).withColumn(
+        "train_tokens", F.lit(model.tokens).cast("long")
     )
 
 
