@@ -42,7 +42,7 @@ _MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that run on within a block of text.
 _INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr img".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr br img".split()
 )
 #: Elements that never hold the article's own text.
 _ASIDE = frozenset("nav footer aside form button select dialog head menu".split())
@@ -82,6 +82,8 @@ def read_blocks(page: str) -> tuple[list[tuple[str, str, bool, bool]], list[str]
         held.append(page[at : found.start()])
         at = found.end()
         name = (found[3] or "").lower()
+        if name == "br":
+            held.append(" ")
         if not name or name in _INLINE:
             continue
         close_block()

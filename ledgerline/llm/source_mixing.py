@@ -20,7 +20,7 @@ from ledgerline.operators.ordering import number_rows
 #: Documents of one length are ranked within this many slices of the hash, so
 #: that a length with very many documents is never sorted in one task.
 _SLICES = 1024
-#: Words left open for the dynamic programme, so that it has documents to choose from.
+#: Words left open for the dynamic programme beside two of the longest documents.
 _OPEN_WORDS = 1 << 15
 
 
@@ -86,10 +86,12 @@ def choose_counts(counts: dict[int, int], budget: int) -> dict[int, int]:
     total = sum(length * n for length, n in counts.items())
     if budget >= total:
         return dict(counts)
-    taken = {length: n * budget // total for length, n in counts.items() if length}
+    open_words = _OPEN_WORDS + 2 * max(counts)
+    settled = max(0, budget - open_words)
+    taken = {length: n * settled // total for length, n in counts.items() if length}
     left = budget - sum(length * n for length, n in taken.items())
     for length in sorted(taken, reverse=True):
-        more = min(counts[length] - taken[length], max(0, left - _OPEN_WORDS) // length)
+        more = min(counts[length] - taken[length], max(0, left - open_words) // length)
         taken[length] += more
         left -= length * more
     free = [(length, counts[length] - n) for length, n in sorted(taken.items()) if length <= left and counts[length] > n]
