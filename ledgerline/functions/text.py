@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 BOM = "\ufeff"
 
-# One field: runs of characters that are neither quote nor comma, or quoted
-# chunks (doubled quotes inside; closed by a single quote or the line end).
-# The look-behind starts a field at the line start or right after a comma.
-_FIELD = r'(?<=^|,)(?:[^",]|"(?:[^"]|"")*(?:"|$))*'
+# One field: characters that are neither quote nor comma, and quoted chunks
+# (doubled quotes inside; closed by a single quote or the line end). The
+# look-behind starts a field at the line start or right after a comma. The
+# quantifiers are possessive, so a field of any length is read without recursion.
+_FIELD = r'(?<=^|,)[^",]*+(?:"[^"]*+(?:""[^"]*+)*+(?:"|$)[^",]*+)*+'
 # A quoted chunk inside one field, with its inner text captured.
-_QUOTED_CHUNK = r'"((?:[^"]|"")*)(?:"|$)'
+_QUOTED_CHUNK = r'"([^"]*+(?:""[^"]*+)*+)(?:"|$)'
 
 
 def _col(c: str | Column) -> Column:

@@ -90,10 +90,15 @@ def approx_order_total_quantiles(t: Tables) -> DataFrame:
     orders = unique_orders(t.order_headers.select("order_id", "department_id"))
     totals = order_line_stats(line_facts(t)).filter(F.col("total_amount").isNotNull())
     priced = orders.join(totals, "order_id").join(t.departments.select("department_id", "company_id"), "department_id")
-    return priced.groupBy("company_id").agg(
+    priced = priced.select("company_id", "total_amount", F.col("total_amount").cast("double").alias("_double"))
+    marks = priced.groupBy("company_id").agg(
         F.count(F.lit(1)).alias("orders"),
-        F.percentile_approx("total_amount", 0.5, QUANTILE_ACCURACY).cast(TOTAL).alias("p50"),
-        F.percentile_approx("total_amount", 0.9, QUANTILE_ACCURACY).cast(TOTAL).alias("p90"),
+        F.percentile_approx("_double", F.array(F.lit(0.5), F.lit(0.9)), QUANTILE_ACCURACY).alias("_marks"),
+    )
+    # The summaries hold doubles; the exact total is one that has the found double.
+    exact = [F.min(F.when(F.col("_double") == F.col("_marks")[i], F.col("total_amount"))) for i in range(2)]
+    return priced.join(marks, "company_id").groupBy("company_id", "orders").agg(
+        exact[0].cast(TOTAL).alias("p50"), exact[1].cast(TOTAL).alias("p90")
     )
 
 
@@ -111,34 +116,31 @@ def monthly_history(t: Tables) -> DataFrame:
     return monthly.withColumn("month_index", index)
 
 
-def forecast_next_month(history: DataFrame, window_months: int = 12) -> DataFrame:
-    """Per company: the next month's label and two forecasts from its last
-    ``window_months`` months (missing months count as 0).
+def forecast_next_month(history: DataFrame) -> DataFrame:
+    """Per company: two forecasts for the month after the last month of ``history``.
 
+    A company's history runs from its first month with an order to that last
+    month, the same for all; months without orders count as 0.
     ``trend_forecast`` extends a least-squares line; ``average_forecast`` is
-    the mean of the last three months. Both are aggregates, so each
-    company's history is reduced where it lies.
+    the mean of the last three months (of all, if there are fewer). Both are
+    aggregates, so each company's history is reduced where it lies.
     """
-    last = history.groupBy("company_id").agg(F.max("month_index").alias("last_index"))
-    recent = history.join(last, "company_id").filter(
-        F.col("month_index") > F.col("last_index") - F.lit(window_months)
-    )
-    x = (F.col("month_index") - F.col("last_index") + F.lit(window_months)).cast("double")
+    first = history.groupBy("company_id").agg(F.min("month_index").alias("first_index"))
+    last = history.agg(F.max("month_index")).scalar()
+    placed = history.join(first, "company_id").withColumn("last_index", last)
+    n = (F.col("last_index") - F.col("first_index") + 1).cast("double")
+    x = (F.col("month_index") - F.col("first_index") + 1).cast("double")
     y = F.col("sales").cast("double")
-    n = F.lit(float(window_months))
-    sums = recent.groupBy("company_id", "last_index").agg(
-        F.sum(x).alias("sx"),
+    sums = placed.groupBy("company_id", "first_index", "last_index").agg(
         F.sum(y).alias("sy"),
         F.sum(x * y).alias("sxy"),
-        F.sum(F.when(x > n - F.lit(3.0), y).otherwise(0.0)).alias("last3"),
+        F.sum(F.when(F.col("month_index") > F.col("last_index") - 3, y).otherwise(0.0)).alias("last3"),
         F.count(F.lit(1)).alias("months_observed"),
     )
-    # x runs 1..n over the window; months without orders contribute y = 0.
-    sxx = sum(float(i * i) for i in range(1, window_months + 1))
-    sx_all = sum(float(i) for i in range(1, window_months + 1))
-    slope = (n * F.col("sxy") - F.lit(sx_all) * F.col("sy")) / (n * F.lit(sxx) - F.lit(sx_all * sx_all))
-    intercept = (F.col("sy") - slope * F.lit(sx_all)) / n
-    trend = intercept + slope * (n + F.lit(1.0))
+    # x runs 1..n; months without orders contribute y = 0.
+    sx, sxx = n * (n + 1) / 2, n * (n + 1) * (2 * n + 1) / 6
+    slope = F.when(n > 1, (n * F.col("sxy") - sx * F.col("sy")) / (n * sxx - sx * sx)).otherwise(0.0)
+    trend = (F.col("sy") - slope * sx) / n + slope * (n + 1)
     next_index = F.col("last_index") + 1
     next_month = F.format_string("%04d-%02d", F.floor(next_index / 12).cast("int"), (next_index % 12 + 1).cast("int"))
     return sums.select(
@@ -146,12 +148,12 @@ def forecast_next_month(history: DataFrame, window_months: int = 12) -> DataFram
         next_month.alias("next_month"),
         "months_observed",
         F.greatest(trend, F.lit(0.0)).cast("decimal(38,2)").alias("trend_forecast"),
-        (F.col("last3") / F.lit(3.0)).cast("decimal(38,2)").alias("average_forecast"),
+        (F.col("last3") / F.least(n, F.lit(3.0))).cast("decimal(38,2)").alias("average_forecast"),
     )
 
 
-def monthly_sales_forecast(t: Tables, window_months: int = 12) -> DataFrame:
-    return forecast_next_month(monthly_history(t), window_months)
+def monthly_sales_forecast(t: Tables) -> DataFrame:
+    return forecast_next_month(monthly_history(t))
 
 
 def run_region_detail_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

@@ -72,17 +72,23 @@ DETAIL_COLUMNS = [
 ]
 
 
-def line_facts(t: Tables) -> DataFrame:
-    """Counted lines, partitioned by order_id."""
-    return counted_lines(
-        t.order_items.select("order_item_id", "order_id", "line_no", "product_id", "quantity", "unit_price")
-    )
+def line_facts(t: Tables, orders: DataFrame | None = None) -> DataFrame:
+    """Counted lines, of the given orders only if there are any given.
+
+    The lines meet the orders before they are counted: that moves each line once,
+    by order_id, and everything per order or order line that follows stays in place.
+    """
+    lines = t.order_items.select("order_item_id", "order_id", "line_no", "product_id", "quantity", "unit_price")
+    if orders is not None:
+        lines = lines.join(orders.select("order_id"), "order_id", "left_semi")
+    return counted_lines(lines)
 
 
 def order_facts(t: Tables, condition: Column | None = None) -> DataFrame:
     """Unique orders (optionally filtered first) with their line statistics."""
     orders = unique_orders(t.order_headers, condition)
-    return orders_with_stats(orders, order_line_stats(line_facts(t)))
+    lines = line_facts(t, None if condition is None else orders)
+    return orders_with_stats(orders, order_line_stats(lines))
 
 
 def summary_rows(t: Tables, condition: Column | None) -> DataFrame:
@@ -121,7 +127,7 @@ def detail_rows(t: Tables, regions: DataFrame, start, end) -> DataFrame:
     with organisation, product and category names; unsorted."""
     orders = unique_orders(t.order_headers, closed_range("ordered_at", as_date(start), as_date(end)))
     org = join_org(orders, t.departments, t.companies, regions)
-    lines = line_facts(t).join(org, "order_id")
+    lines = line_facts(t, org).join(org, "order_id")
     return join_products(lines, t.products, t.product_categories).withColumn(
         "line_amount", (F.col("quantity") * F.col("unit_price")).cast("decimal(25,4)")
     )

@@ -14,6 +14,8 @@ exact total).
 
 from __future__ import annotations
 
+import hashlib
+import re
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.text import csv_quote, join_fields, timestamp_text
 from ledgerline.model import DETAIL_LABELS, SUMMARY_LABELS
-from ledgerline.operators.canonical import order_line_stats, unique_orders
+from ledgerline.operators.canonical import order_line_stats
 from ledgerline.plans.reports import DEFAULT_END, DEFAULT_REGION, DEFAULT_START, line_facts
 from ledgerline.session import run_folder
 from ledgerline.sources.csv_files import as_file_lines, ordered_lines, write_single_file
@@ -61,20 +63,32 @@ def parse_parameters(lines: list[str]) -> dict[str, str]:
     return params
 
 
-def register_views(t: Tables) -> None:
-    """Expose the tables and the counted-fact views to SQL in this session."""
-    for name in RAW_TABLES:
-        t.table(name).createOrReplaceTempView(name)
+def register_views(t: Tables, suffix: str = "") -> list[str]:
+    """Expose the tables and the counted-fact views to SQL in this session; returns the names.
+
+    Copies of an order are exact, so distinct rows are distinct orders, and
+    filters of a query on any column reach the scan.
+    """
     lines = line_facts(t)
-    unique_orders(t.order_headers).createOrReplaceTempView("counted_orders")
-    lines.createOrReplaceTempView("counted_lines")
-    order_line_stats(lines).createOrReplaceTempView("order_line_stats")
+    views = {name: t.table(name) for name in RAW_TABLES} | {
+        "counted_orders": t.order_headers.distinct(),
+        "counted_lines": lines,
+        "order_line_stats": order_line_stats(lines),
+    }
+    for name, frame in views.items():
+        frame.createOrReplaceTempView(name + suffix)
+    return list(views)
 
 
 def run_template(t: Tables, sql: str, params: dict[str, object]) -> DataFrame:
-    """Run ``sql`` with ``params`` bound to its ``:name`` markers."""
-    register_views(t)
-    return t.spark.sql(sql, args=dict(params))
+    """Run ``sql`` with ``params`` bound to its ``:name`` markers. The views last
+    only until the query is analysed, so they never shadow another folder's."""
+    names = register_views(t)
+    try:
+        return t.spark.sql(sql, args=dict(params))
+    finally:
+        for name in names:
+            t.spark.catalog.dropTempView(name)
 
 
 def csv_line_for(df: DataFrame, quote_empty: bool = False):
@@ -110,9 +124,13 @@ def export_template_csv(
 
 def register_summary_function(t: Tables) -> str:
     """(Re)register ``order_summary_whole_days(start_date DATE, end_date DATE)``
-    as a SQL table function; registering again replaces it."""
-    register_views(t)
-    t.spark.sql(template("order_summary_whole_days_function"))
+    as a SQL table function; registering again replaces it.
+
+    The function reads views of its own folder, which no other call changes."""
+    suffix = "_" + hashlib.sha256(t.folder.encode()).hexdigest()[:16]
+    names = register_views(t, suffix)
+    sql = re.sub(rf"\b(FROM|JOIN) ({'|'.join(names)})\b", rf"\1 \2{suffix}", template("order_summary_whole_days_function"))
+    t.spark.sql(sql)
     return "order_summary_whole_days"
 
 

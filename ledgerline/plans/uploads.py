@@ -278,7 +278,7 @@ def typed_upload_rows(csv_uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
     month_ok = month_text.rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])$")
     number_ok = amount_text.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
     amount = amount_text.try_cast("decimal(12,2)")
-    exact = amount.isNotNull() & (amount.cast("decimal(38,10)") == amount_text.try_cast("decimal(38,10)"))
+    exact = amount.isNotNull() & ~amount_text.rlike(r"\.[0-9]{2}[0-9]*[1-9]")
     reason = (
         F.when(F.size("fields") < 3, F.lit("too_few_fields"))
         .when(~month_ok, F.lit("bad_month"))

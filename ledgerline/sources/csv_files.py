@@ -6,11 +6,9 @@ byte-order mark when asked) is one more row that sorts before every data
 row, so it lands at the start of the first part and an empty report still
 has its header. Executors write the parts in parallel.
 
-A spreadsheet wants one file, so :func:`join_parts` then concatenates the
-parts in name order into the target file through Hadoop's file-system API
-(any storage Spark can write to). That last step copies bytes serially; it
-is the price of a single file, and callers that can read a folder of parts
-may skip it.
+A spreadsheet wants one file, so :func:`write_single_file` lets one executor
+task write the lines in order and then renames its part. Writing one file is
+sequential by nature; callers that can read a folder of parts may skip it.
 """
 
 from __future__ import annotations
@@ -37,7 +35,7 @@ def ordered_lines(body: DataFrame, line: Column, order_by: list[Column], header:
         keyed = head.unionByName(keyed)
     keys = [F.col("_head")] + [F.col(f"_k{i}").asc_nulls_last() for i in range(len(order_by))]
     numbered = number_rows(keyed, keys, "line_no")
-    return numbered.select(F.col("line_no").cast("int").alias("line_no"), "value").sortWithinPartitions("line_no")
+    return numbered.select("line_no", "value").sortWithinPartitions("line_no")
 
 
 def write_parts(lines: DataFrame, folder: str) -> None:
@@ -48,7 +46,7 @@ def write_parts(lines: DataFrame, folder: str) -> None:
 
 def as_file_lines(lines: DataFrame) -> DataFrame:
     """The (line_no, line) view of ordered lines, as a reader of the file sees them."""
-    return lines.select("line_no", F.col("value").alias("line"))
+    return lines.select(F.col("line_no").cast("int").alias("line_no"), F.col("value").alias("line"))
 
 
 def _hadoop(spark: SparkSession, path: str):
@@ -58,32 +56,28 @@ def _hadoop(spark: SparkSession, path: str):
     return jvm, hpath, hpath.getFileSystem(conf), conf
 
 
-def join_parts(spark: SparkSession, folder: str, target: str) -> str:
-    """Concatenate ``folder``'s part files, in name order, into the file ``target``
-    (replaced if present). Returns ``target``."""
-    jvm, src, fs, conf = _hadoop(spark, folder)
-    parts = sorted(
-        (s.getPath() for s in fs.listStatus(src) if s.getPath().getName().startswith("part-")),
-        key=lambda p: p.getName(),
-    )
-    _, dst, dst_fs, _ = _hadoop(spark, target)
-    out = dst_fs.create(dst, True)
-    try:
-        for part in parts:
-            stream = fs.open(part)
-            try:
-                jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, out, conf, False)
-            finally:
-                stream.close()
-    finally:
-        out.close()
-    return target
+def part_order(name: str) -> tuple[int, str]:
+    """Sorts part files by their number: from part-100000 on it has more digits."""
+    return int(name.split("-")[1].split(".")[0]), name
 
 
 def write_single_file(lines: DataFrame, target: str, staging: str) -> str:
-    """Write ordered lines to ``staging`` as parts, then join them into ``target``."""
-    write_parts(lines, staging)
-    return join_parts(lines.sparkSession, staging, target)
+    """Write (line_no, value) lines in order into the one file ``target`` (replaced if present).
+
+    ``staging`` is a new folder for this call on the same file system; it is gone afterwards.
+    """
+    write_parts(lines.repartition(1).sortWithinPartitions("line_no"), f"{staging}/parts")
+    _, folder, fs, _ = _hadoop(lines.sparkSession, f"{staging}/parts")
+    part = next(s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-"))
+    _, file, _, _ = _hadoop(lines.sparkSession, target)
+    if file.getParent() is not None:
+        fs.mkdirs(file.getParent())
+    if fs.exists(file) and fs.getFileStatus(file).isFile():
+        fs.delete(file, False)
+    if not fs.rename(part, file):
+        raise OSError(f"{part} can't be renamed to {target}")
+    fs.delete(folder, True)
+    return target
 
 
 def _starts_with_bom(spark: SparkSession, path: str) -> bool:
@@ -95,7 +89,7 @@ def _starts_with_bom(spark: SparkSession, path: str) -> bool:
     if fs.getFileStatus(src).isDirectory():
         files = sorted(
             (s.getPath() for s in fs.listStatus(src) if s.getPath().getName().startswith("part-")),
-            key=lambda p: p.getName(),
+            key=lambda p: part_order(p.getName()),
         )
         if not files:
             return False

@@ -66,12 +66,22 @@ def test_forecast_matches_least_squares(spark, sf001):
     series = {}
     for r in history:
         series.setdefault(r["company_id"], {})[r["month_index"]] = float(r["sales"])
+    last = max(r["month_index"] for r in history)
     for company, months in series.items():
-        last = max(months)
-        xs = np.arange(1, 13, dtype=float)
-        ys = np.array([months.get(last - 12 + int(x), 0.0) for x in xs])
-        slope, intercept = np.polyfit(xs, ys, 1)
-        want = max(intercept + slope * 13, 0.0)
-        got = float(forecast[company]["trend_forecast"])
-        assert abs(got - want) <= max(1.0, 1e-6 * abs(want))
+        ys = np.array([months.get(m, 0.0) for m in range(min(months), last + 1)])
+        slope, intercept = np.polyfit(np.arange(len(ys), dtype=float), ys, 1)
+        want = max(intercept + slope * len(ys), 0.0)
+        assert abs(float(forecast[company]["trend_forecast"]) - want) <= max(1.0, 1e-6 * abs(want))
         assert abs(float(forecast[company]["average_forecast"]) - ys[-3:].mean()) <= 0.01
+
+
+def test_forecast_of_inactive_and_new_companies(spark):
+    # Made-up histories: company 1 stopped early, company 2 has three months, company 3 one.
+    month = 2024 * 12
+    rows = [(1, month, 90.0), (1, month + 1, 90.0), (2, month + 9, 10.0), (2, month + 10, 20.0), (2, month + 11, 30.0), (3, month + 11, 7.0)]
+    history = spark.createDataFrame(rows, "company_id long, month_index int, sales double")
+    found = {r["company_id"]: r for r in analytics.forecast_next_month(history).collect()}
+    assert {r["next_month"] for r in found.values()} == {"2025-01"}
+    assert found[1]["average_forecast"] == 0 and found[1]["trend_forecast"] == 0
+    assert (found[2]["trend_forecast"], found[2]["average_forecast"]) == (40, 20)
+    assert found[3]["trend_forecast"] == found[3]["average_forecast"] == 7

@@ -1,5 +1,6 @@
 """Upload queries against a plain-Python reading of the same files."""
 
+import csv
 import datetime as dt
 import decimal
 import re
@@ -15,24 +16,14 @@ BOM = "\ufeff"
 
 
 def split_fields(line):
-    """Quote-toggling split: quotes switch quoted mode, "" inside quotes is a quote."""
-    fields, current, quoted, i = [], [], False, 0
-    while i < len(line):
-        ch = line[i]
-        if ch == '"':
-            if quoted and i + 1 < len(line) and line[i + 1] == '"':
-                current.append('"')
-                i += 1
-            else:
-                quoted = not quoted
-        elif ch == "," and not quoted:
-            fields.append("".join(current))
-            current = []
+    """Expected fields of a line: commas inside quotes are put back, then the csv module reads each field."""
+    fields = []
+    for piece in line.split(","):
+        if fields and fields[-1].count('"') % 2:
+            fields[-1] += "," + piece
         else:
-            current.append(ch)
-        i += 1
-    fields.append("".join(current))
-    return fields
+            fields.append(piece)
+    return [re.sub(r'".*"', lambda quoted: next(csv.reader([quoted[0]]))[0], f) for f in fields]
 
 
 def read_uploads(folder):
@@ -67,14 +58,16 @@ def folder(request, sf001):
 
 def test_field_splitting_cases(spark):
     # Lines made up for the test: quoting, doubled quotes, padding and ragged rows.
-    cases = [
-        "", ",", "a,", "a,b", '"x,y",z', '"a""b"', '""', ' "p, q"  ,1', '"open,still', "a,,b", 'ab"c,d"e',
-    ]
+    cases = {
+        "": [""], ",": ["", ""], "a,": ["a", ""], "a,b": ["a", "b"], '"x,y",z': ["x,y", "z"], '"a""b"': ['a"b'],
+        '""': [""], ' "p, q"  ,1': [" p, q  ", "1"], '"open,still': ["open,still"], "a,,b": ["a", "", "b"],
+        'ab"c,d"e': ["abc,de"], "x" * 1_000_000 + ",1": ["x" * 1_000_000, "1"], '"' + '""' * 100_000 + '",2': ['"' * 100_000, "2"],
+    }
     frame = spark.createDataFrame([(c,) for c in cases], "line string")
     from ledgerline.functions.text import csv_fields
 
     got = [r[0] for r in frame.select(csv_fields("line")).collect()]
-    assert got == [split_fields(c) for c in cases]
+    assert got == list(cases.values())
 
 
 def test_csv_parse_lines(spark, folder):
