@@ -169,52 +169,62 @@ def _spans(flags: np.ndarray, offset: int) -> list[tuple[int, int]]:
     return [(offset + int(a), offset + int(b) - 1) for a, b in edges.reshape(-1, 2)]
 
 
-_FOUND = "id string, text_hash long, first int, last int, digest long, check long"
+_FOUND = (
+    "id string, text_hash long, first int, last int, slice int, digests array<long>, checks array<long>, "
+    "ids array<string>, texts array<long>, starts array<int>"
+)
+_FOUND_SCHEMA = pa.schema([
+    ("id", pa.string()), ("text_hash", pa.int64()), ("first", pa.int32()), ("last", pa.int32()), ("slice", pa.int32()),
+    ("digests", pa.list_(pa.int64())), ("checks", pa.list_(pa.int64())), ("ids", pa.list_(pa.string())),
+    ("texts", pa.list_(pa.int64())), ("starts", pa.list_(pa.int32())),
+])
 
 
 def _search_shard(shard: pa.Table) -> pa.Table:
-    """Repeated starts of a shard as spans. Of anchors that have more shards, each
-    distinct string goes on as a digest; it names its start if that is still open."""
+    """Repeated starts of a shard as spans. Of anchors that have more shards, every distinct
+    string goes on as a digest, in sorted slices by its first byte; its start goes with it while that is still open."""
     out: list[tuple] = []
+    strings: dict[int, tuple] = {}
     rows = shard.to_pylist()
     for row, found in zip(rows, repeated_starts([r["bytes"] for r in rows])):
-        out += [(row["id"], row["text_hash"], a, b, None, None) for a, b in _spans(found, row["first"])]
+        out += [(row["id"], row["text_hash"], a, b, *[None] * 6) for a, b in _spans(found, row["first"])]
         if row["shards"] > 1:
-            view, seen = memoryview(row["bytes"]), set()
+            view = memoryview(row["bytes"])
             for i, known in enumerate(found.tolist()):
-                whole = xxhash.xxh3_128_intdigest(view[i : i + LENGTH])
-                if whole in seen:
-                    continue
-                seen.add(whole)
-                start = None if known else row["first"] + i
-                out.append((row["id"], row["text_hash"], start, start, (whole >> 64) - (1 << 63), (whole & (1 << 64) - 1) - (1 << 63)))
-    types = [pa.string(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64()]
-    columns = list(zip(*out)) or [[]] * len(types)
-    return pa.table([pa.array(c, t) for c, t in zip(columns, types)], ["id", "text_hash", "first", "last", "digest", "check"])
-
-
-def _search_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Open starts whose string another shard has too, from the shards' strings in one sorted order."""
-    held: list[pa.RecordBatch] = []
-
-    def matched(table: pa.Table) -> pa.Table:
-        digest, check = table["digest"].to_numpy(), table["check"].to_numpy()
-        several = np.searchsorted(digest, digest, "right") - np.searchsorted(digest, digest, "left") > 1
-        same = (digest[1:] == digest[:-1]) & (check[1:] == check[:-1])
-        equal = np.concatenate((same, [False])) | np.concatenate(([False], same))
-        return table.filter(pa.array(several & equal)).drop_columns(["digest", "check"])
-
-    for batch in batches:
-        held.append(batch)
-        table = pa.Table.from_batches(held).combine_chunks()
-        if table.num_rows:
-            digest = table["digest"].to_numpy()
-            whole = int(np.searchsorted(digest, digest[-1]))  # the last string may go on
-            if whole:
-                yield from matched(table.slice(0, whole)).to_batches()
-            held = table.slice(whole).to_batches()
-    if held:
-        yield from matched(pa.Table.from_batches(held)).to_batches()
+                place = (None, None, None) if known else (row["id"], row["text_hash"], row["first"] + i)
+                strings[xxhash.xxh3_128_intdigest(view[i : i + LENGTH])] = place
+    slices: dict[int, list[int]] = {}
+    for whole in sorted(strings):
+        slices.setdefault(whole >> 120, []).append(whole)
+    for part, wholes in slices.items():
+        ids, texts, starts = zip(*(strings[w] for w in wholes))
+        out.append((*[None] * 4, part, [(w >> 64) - (1 << 63) for w in wholes], [(w & (1 << 64) - 1) - (1 << 63) for w in wholes], ids, texts, starts))
+    return pa.table([pa.array(c, f.type) for c, f in zip(list(zip(*out)) or [[]] * len(_FOUND_SCHEMA), _FOUND_SCHEMA)], schema=_FOUND_SCHEMA)
+
+
+def _search_slices(part: pa.Table) -> pa.Table:
+    """Spans of the open starts of each shard whose string another shard has: found by binary search in its sorted strings."""
+    lists = {name: [row.values for row in part[name]] for name in ("digests", "checks", "ids", "texts", "starts")}
+    sorted_digests = [d.to_numpy() for d in lists["digests"]]
+    merged = np.concatenate(sorted_digests)
+    checks = np.concatenate([c.to_numpy() for c in lists["checks"]])
+    order = np.lexsort((checks, merged))
+    merged, checks = merged[order], checks[order]
+    open_: dict[tuple[str, int], list[int]] = {}
+    for n, digests in enumerate(sorted_digests):
+        low, high = np.searchsorted(merged, digests, "left"), np.searchsorted(merged, digests, "right")
+        own = lists["checks"][n].to_numpy()
+        for i in np.flatnonzero(high - low > 1).tolist():
+            start = lists["starts"][n][i].as_py()
+            if start is not None and np.count_nonzero(checks[low[i] : high[i]] == own[i]) > 1:
+                open_.setdefault((lists["ids"][n][i].as_py(), lists["texts"][n][i].as_py()), []).append(start)
+    out = []
+    for (doc, text_hash), starts in open_.items():
+        flags = np.zeros(max(starts) - min(starts) + 1, bool)
+        flags[np.array(starts) - min(starts)] = True
+        out += [(doc, text_hash, a, b) for a, b in _spans(flags, min(starts))]
+    schema = pa.schema(list(_FOUND_SCHEMA)[:4])
+    return pa.table([pa.array(c, f.type) for c, f in zip(list(zip(*out)) or [[]] * 4, schema)], schema=schema)
 
 
 def _cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -274,9 +284,11 @@ def find_repeats(docs: DataFrame) -> DataFrame:
         _cut_runs, "id string, text_hash long, shard long, shards int, first int, last int, bytes binary"
     )
     found = stored(cut.groupBy("shard").applyInArrow(_search_shard, _FOUND))
-    open_ = found.where("digest is not null").repartition("digest").sortWithinPartitions("digest", "check")
-    across = open_.mapInArrow(_search_sorted, "id string, text_hash long, first int, last int").where("first is not null")
-    spans = whole.unionByName(found.where("digest is null").select("id", "text_hash", "first", "last")).unionByName(across)
+    across = found.where("slice is not null").select("slice", "digests", "checks", "ids", "texts", "starts").groupBy(
+        "slice"
+    ).applyInArrow(_search_slices, "id string, text_hash long, first int, last int")
+    within = found.where("slice is null").select("id", "text_hash", "first", "last")
+    spans = whole.unionByName(within).unionByName(across)
     return spans.groupBy("id", "text_hash").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
 
