@@ -18,11 +18,12 @@ from ledgerline.llm.language_mixture import keep_identified
 from ledgerline.llm.piece_tokens import read_model, token_digests
 from ledgerline.llm.simhash_duplicates import drop_near_duplicates
 from ledgerline.llm.source_mixing import mix_sources
-from ledgerline.session import run_folder
+from ledgerline.session import configure, run_folder
 
 
 def identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents without letters and those in which no language prevails."""
+    configure(spark)
     return keep_identified(docs)
 
 
