@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.llm.documents import field
+from ledgerline.llm.documents import field, stored
 from ledgerline.session import configure
 from ledgerline.sources.tables import read_table
 
@@ -161,7 +161,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[^/]*//([^/?#]+)", 1))
     hosted = pages.select("page_id", "url", "html", host.alias("host"))
-    fixed = host_templates(hosted.select("host", F.xxhash64("page_id", "url", "html").alias("page"), "html").where("host != ''"))
+    numbered = hosted.select("host", F.xxhash64("page_id", "url", "html").alias("page"), "html").where("host != ''")
+    fixed = stored(host_templates(numbered))  # its size is then known: the pages stay in place if it is small
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
