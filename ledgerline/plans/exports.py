@@ -28,12 +28,13 @@ from ledgerline.plans.reports import (
     DETAIL_COLUMNS,
     DETAIL_SORT_KEYS,
     SUMMARY_COLUMNS,
+    detail_order,
     detail_rows,
     monthly_company_sales,
     sales_pivot_from_long,
     summary_rows,
 )
-from ledgerline.session import run_folder
+from ledgerline.session import run_folder, shared_folder
 from ledgerline.sources.csv_files import as_file_lines, bom_header, ordered_lines, write_single_file
 from ledgerline.sources.tables import Tables
 
@@ -101,21 +102,16 @@ def export_pivot(t: Tables, target: str, start=DEFAULT_START, end=DEFAULT_END) -
     return write_single_file(pivot_lines(t, start, end), target, run_folder(t.spark, "staging"))
 
 
-def details_for_all_regions(t: Tables, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    """The regional details report for every region at once, region first."""
-    rows = detail_rows(t, t.regions, start, end)
-    order = [F.col("region_name")] + [F.col(c).asc_nulls_last() for c in DETAIL_SORT_KEYS]
-    return rows.orderBy(*order).select("region_name", *DETAIL_COLUMNS)
+def export_details_per_region(t: Tables, target: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """One labelled CSV per region under ``target/region_name=<name>/``; returns
+    the rows of all regions, region first, each region in the report's order.
 
-
-def export_details_per_region(t: Tables, target: str, start=DEFAULT_START, end=DEFAULT_END) -> None:
-    """One labelled CSV per region under ``target/region_name=<name>/``.
-
-    One global sort orders regions, then each region's rows; a region's rows
-    may span several tasks, whose ordered parts together form its file, and
-    the header sorts first within each region.
+    The report runs once, into the checkpoint folder. One task sorts (on disk
+    if need be) and writes a region, since its rows make up one file. A region
+    without rows has no file.
     """
-    rows = detail_rows(t, t.regions, start, end)
+    shared_folder(t.spark)
+    rows = detail_rows(t, t.regions, start, end).select("region_name", "order_id", "line_no", *DETAIL_COLUMNS).checkpoint(eager=True)
     line = join_fields(
         [
             csv_quote(timestamp_text(c), False) if c == "ordered_at" else csv_quote(c, False)
@@ -134,13 +130,15 @@ def export_details_per_region(t: Tables, target: str, start=DEFAULT_START, end=D
     order = [F.col("region_name"), F.col("_head")] + [F.col(k).asc_nulls_last() for k in keys]
     (
         heads.unionByName(body)
-        .orderBy(*order)
+        .repartition("region_name")
+        .sortWithinPartitions(*order)
         .select("region_name", "value")
         .write.mode("overwrite")
         .option("lineSep", "\n")
         .partitionBy("region_name")
         .text(target)
     )
+    return rows.orderBy("region_name", *detail_order()).select("region_name", *DETAIL_COLUMNS)
 
 
 def csv_round_trip(t: Tables, folder: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
@@ -166,6 +164,8 @@ def summary_file_problems(t: Tables, target: str, start=DEFAULT_START, end=DEFAU
         .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", None)
         .option("emptyValue", "")
+        .option("multiLine", True)  # a quoted name may hold a line break
+        .option("lineSep", "\n")
         .csv(target)
     )
     back = raw.select(
@@ -222,8 +222,7 @@ def run_pivot_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_order_details_per_region_export(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    export_details_per_region(t, f"{run_folder(spark, 'exports')}/order_details_by_region")
-    return details_for_all_regions(t)
+    return export_details_per_region(t, f"{run_folder(spark, 'exports')}/order_details_by_region")
 
 
 def run_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:

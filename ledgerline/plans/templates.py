@@ -25,7 +25,7 @@ from ledgerline.functions.text import csv_quote, join_fields, timestamp_text
 from ledgerline.model import DETAIL_LABELS, SUMMARY_LABELS
 from ledgerline.operators.canonical import order_line_stats
 from ledgerline.plans.reports import DEFAULT_END, DEFAULT_REGION, DEFAULT_START, line_facts
-from ledgerline.session import run_folder
+from ledgerline.session import run_folder, shared_folder
 from ledgerline.sources.csv_files import as_file_lines, ordered_lines, write_single_file
 from ledgerline.sources.tables import Tables
 
@@ -102,12 +102,9 @@ def csv_line_for(df: DataFrame, quote_empty: bool = False):
     return join_fields(values)
 
 
-def template_csv_lines(
-    t: Tables, sql: str, params: dict[str, object], labels: dict[str, str] | None = None
-) -> DataFrame:
+def result_csv_lines(result: DataFrame, labels: dict[str, str] | None = None) -> DataFrame:
     """A template's rows, in the template's order, as numbered CSV lines under
     a header of display labels (or column names)."""
-    result = run_template(t, sql, params)
     # Ids follow the template's own ORDER BY: partitions of a sorted result are in order.
     numbered = result.withColumn("_row", F.monotonically_increasing_id())
     header = ",".join((labels or {}).get(c, c) for c in result.columns)
@@ -118,7 +115,7 @@ def export_template_csv(
     t: Tables, sql: str, params: dict[str, object], target: str, labels: dict[str, str] | None = None
 ) -> str:
     """Run a template and write its rows as one CSV file at ``target``."""
-    lines = template_csv_lines(t, sql, params, labels)
+    lines = result_csv_lines(run_template(t, sql, params), labels)
     return write_single_file(lines, target, run_folder(t.spark, "staging"))
 
 
@@ -147,15 +144,17 @@ def run_sql_template_run(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     params = {"start_date": DEFAULT_START, "end_date": DEFAULT_END}
     target = f"{run_folder(spark, 'templates')}/order_summary.csv"
-    export_template_csv(t, template("order_summary"), params, target, SUMMARY_LABELS)
-    return run_template(t, template("order_summary"), params)
+    shared_folder(spark)
+    rows = run_template(t, template("order_summary"), params).checkpoint(eager=True)  # the file and the caller read this copy
+    write_single_file(result_csv_lines(rows, SUMMARY_LABELS), target, run_folder(spark, "staging"))
+    return rows
 
 
 def run_order_details_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     params = {"region": DEFAULT_REGION, "start_date": DEFAULT_START, "end_date": DEFAULT_END}
     target = f"{run_folder(spark, 'exports')}/order_details_by_region.csv"
-    lines = template_csv_lines(t, template("order_details_by_region"), params, DETAIL_LABELS)
+    lines = result_csv_lines(run_template(t, template("order_details_by_region"), params), DETAIL_LABELS)
     write_single_file(lines, target, run_folder(spark, "staging"))
     return as_file_lines(lines)
 

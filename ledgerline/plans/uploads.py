@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from ledgerline.functions.text import clean_line, csv_fields, csv_quote, is_blank, strip_bom, strip_cr, trim_spaces
 from ledgerline.model import PIVOT_KEY_LABEL
 from ledgerline.operators.ordering import number_rows, number_within_groups
-from ledgerline.session import run_folder
+from ledgerline.session import run_folder, shared_folder
 from ledgerline.sources.tables import Tables
+from ledgerline.streaming.sources import path_exists
 
 
 def uploads_from_files(spark: SparkSession, path: str) -> DataFrame:
@@ -234,10 +235,12 @@ def pivot_from_uploads_wide(t: Tables) -> DataFrame:
     )
 
 
-def write_upload_pivots(t: Tables, target: str) -> None:
+def write_upload_pivots(t: Tables, target: str) -> DataFrame:
     """Write each upload's pivot as its own CSV text under ``<target>/upload_id=<id>/``:
-    a header line (company label, then months), then one line per company."""
-    wide = pivot_from_uploads_wide(t)
+    a header line (company label, then months), then one line per company.
+    Returns the pivots as ``pivot_from_uploads_wide`` does, computed once."""
+    shared_folder(t.spark)
+    wide = pivot_from_uploads_wide(t).checkpoint(eager=True)
     header = wide.filter(F.col("company_pos") == 1).select(
         "upload_id",
         F.lit(0).alias("company_pos"),
@@ -258,6 +261,7 @@ def write_upload_pivots(t: Tables, target: str) -> None:
         .partitionBy("upload_id")
         .text(target)
     )
+    return wide
 
 
 TYPED_COLUMNS = ["upload_id", "line_no", "month", "company", "amount"]
@@ -302,12 +306,21 @@ def typed_upload_rows(csv_uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
     return loaded, quarantined
 
 
+def _append_new(rows: DataFrame, path: str) -> None:
+    """Append the lines that ``path`` does not hold yet."""
+    if path_exists(rows.sparkSession, path):
+        key = ["upload_id", "line_no"]
+        rows = rows.join(rows.sparkSession.read.parquet(path).select(*key), key, "left_anti")
+    rows.write.mode("append").parquet(path)
+
+
 def load_upload_rows(t: Tables, target: str) -> DataFrame:
     """Append the loaded rows to ``<target>/rows`` and the failures to
-    ``<target>/quarantine``; returns the loaded rows as written."""
+    ``<target>/quarantine``; returns the loaded rows as written. Lines loaded
+    before are passed over, so a repeated load adds nothing."""
     loaded, quarantined = typed_upload_rows(t.csv_uploads)
-    loaded.write.mode("append").parquet(f"{target}/rows")
-    quarantined.write.mode("append").parquet(f"{target}/quarantine")
+    _append_new(loaded, f"{target}/rows")
+    _append_new(quarantined, f"{target}/quarantine")
     return t.spark.read.parquet(f"{target}/rows")
 
 
@@ -351,5 +364,4 @@ def run_upload_rows_typed(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_pivot_from_uploads_wide(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    write_upload_pivots(t, f"{run_folder(spark, 'upload_pivots')}/pivots")
-    return pivot_from_uploads_wide(t)
+    return write_upload_pivots(t, f"{run_folder(spark, 'upload_pivots')}/pivots")

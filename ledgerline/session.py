@@ -22,6 +22,8 @@ _SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Streams keep their state on disk, so that it can outgrow memory.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Whole texts go to Python workers: few rows at a time keep the batches small.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
 }

@@ -67,15 +67,14 @@ def write_single_file(lines: DataFrame, target: str, staging: str) -> str:
     ``staging`` is a new folder for this call on the same file system; it is gone afterwards.
     """
     write_parts(lines.repartition(1).sortWithinPartitions("line_no"), f"{staging}/parts")
-    _, folder, fs, _ = _hadoop(lines.sparkSession, f"{staging}/parts")
+    jvm, folder, fs, conf = _hadoop(lines.sparkSession, f"{staging}/parts")
     part = next(s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-"))
     _, file, _, _ = _hadoop(lines.sparkSession, target)
     if file.getParent() is not None:
         fs.mkdirs(file.getParent())
-    if fs.exists(file) and fs.getFileStatus(file).isFile():
-        fs.delete(file, False)
-    if not fs.rename(part, file):
-        raise OSError(f"{part} can't be renamed to {target}")
+    replace = lines.sparkSession.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    replace[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf).rename(fs.makeQualified(part), fs.makeQualified(file), replace)
     fs.delete(folder, True)
     return target
 

@@ -10,9 +10,9 @@ from ledgerline.sources.csv_files import read_lines
 
 def awkward(spark, folder):
     """The small tables with company and department names made up for the test:
-    commas, doubled quotes, padding, non-ASCII text, an empty string and a null."""
+    commas, doubled quotes, padding, non-ASCII text, a line break, an empty string and a null."""
     t = Tables(spark, folder)
-    names = ['Acme, "Ltd"', "  padded  ", "", "東京商事", 'x"y', "a,b,c"]
+    names = ['Acme, "Ltd"', "  padded  ", "", "東京商事", 'x"y', "a,b,c", "two\nlines"]
     companies = t.companies.withColumn(
         "name",
         F.element_at(F.array(*[F.lit(n) for n in names]), (F.col("company_id") % len(names) + 1).cast("int")),
@@ -75,18 +75,16 @@ def test_one_labelled_file_per_region(spark, sf001):
 
     t = Tables(spark, sf001)
     target = f"{run_folder(spark, 'test-export')}/by_region"
-    exports.export_details_per_region(t, target)
-    rows = exports.details_for_all_regions(t).collect()
+    rows = exports.export_details_per_region(t, target).collect()
     expected = {}
     for r in rows:
         expected[r["region_name"]] = expected.get(r["region_name"], 0) + 1
     folders = sorted(d for d in os.listdir(target) if d.startswith("region_name="))
     assert len(folders) == len(expected)
     for folder in folders:
-        lines = []
-        for part in sorted(f for f in os.listdir(f"{target}/{folder}") if f.startswith("part-")):
-            with open(f"{target}/{folder}/{part}", encoding="utf-8") as handle:
-                lines += handle.read().splitlines()
+        (part,) = [f for f in os.listdir(f"{target}/{folder}") if f.startswith("part-")]
+        with open(f"{target}/{folder}/{part}", encoding="utf-8") as handle:
+            lines = handle.read().splitlines()
         assert lines[0] == "会社名,部署名,商品分類,日付,商品名,数量,単価,合計"
         assert len(lines) - 1 == expected[folder[len("region_name="):]]
 
@@ -106,3 +104,12 @@ def test_round_trip_check_finds_tampering(spark, sf0001, tmp_path):
     copy.write_text("\n".join(tampered) + "\n", encoding="utf-8")
     problems = {(r["order_id"], r["problem"]) for r in exports.summary_file_problems(t, str(copy)).collect()}
     assert problems == {(int(changed_id), "changed"), (int(missing_id), "missing")}
+
+
+def test_an_export_replaces_the_file_of_an_earlier_one(spark, sf0001):
+    t = Tables(spark, sf0001)
+    target = f"{run_folder(spark, 'test-export')}/monthly.txt"
+    exports.export_monthly_sales_bom(t, target, "2023-01-01", "2023-12-31")
+    exports.export_monthly_sales_bom(t, target)
+    months = {r["line"][:4] for r in read_lines(spark, target).where("line_no > 1").collect()}
+    assert months == {"2024", "2025"}  # the range ends a month after its last day

@@ -11,6 +11,7 @@ import pytest
 from conftest import norm_rows, odd_dir, sort_key
 from ledgerline import Tables
 from ledgerline.plans import uploads
+from ledgerline.session import run_folder
 
 BOM = "\ufeff"
 
@@ -251,3 +252,11 @@ def test_upload_without_content_is_an_error(spark):
     assert [r["upload_id"] for r in uploads.empty_uploads(rows).collect()] == [7]
     grid = uploads.data_rows(rows).collect()
     assert [(r["upload_id"], r["row_no"]) for r in grid] == [(8, 1)]
+
+
+def test_loading_uploads_again_adds_nothing(spark, sf0001):
+    t, target = Tables(spark, sf0001), run_folder(spark, "test-load")
+    once = uploads.load_upload_rows(t, target).count()
+    failed = spark.read.parquet(f"{target}/quarantine").count()
+    assert uploads.load_upload_rows(t, target).count() == once > 0
+    assert spark.read.parquet(f"{target}/quarantine").count() == failed
