@@ -26,9 +26,3 @@ def line_amount(quantity: str | Column = "quantity", unit_price: str | Column =
 
 def zero(dtype: T.DecimalType = TOTAL) -> Column:
     return F.lit(0).cast(dtype)
-
-
-def sum_or_zero(col: str | Column, dtype: T.DecimalType = TOTAL) -> Column:
-    """Sum that reports 0 instead of null when nothing was summed."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(F.sum(c), zero(dtype)).cast(dtype)

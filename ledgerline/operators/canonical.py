@@ -49,10 +49,6 @@ def distinct_lines(order_items: DataFrame) -> DataFrame:
     return order_items.dropDuplicates(["order_item_id"])
 
 
-def lines_with_amount(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("line_amount", line_amount())
-
-
 def order_line_stats(lines: DataFrame) -> DataFrame:
     """Per order_id: item_count, null_amount_lines, total_amount, total_quantity.
 

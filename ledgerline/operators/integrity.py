@@ -108,11 +108,6 @@ def assignee_outside_department(orders: DataFrame, employees: DataFrame) -> Data
     )
 
 
-def outside_allowed(rows: DataFrame, column: str, allowed: tuple[str, ...]) -> DataFrame:
-    """Rows whose ``column`` is not exactly one of ``allowed``."""
-    return rows.filter(~F.col(column).isin(*allowed) | F.col(column).isNull())
-
-
 def all_null_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return _union([null_violations(spec, tables[spec.name]) for spec in MODEL_TABLES])
 

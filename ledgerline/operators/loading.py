@@ -29,8 +29,3 @@ def apply_defaults(spec: TableSpec, rows: DataFrame) -> DataFrame:
             value = F.lit(None)
         cols.append(value.cast(field.dataType).alias(field.name, metadata=dict(field.metadata)))
     return rows.select(*cols)
-
-
-def bulk_insert(spec: TableSpec, rows: DataFrame, target: str) -> None:
-    """Append ``rows`` to the table stored at ``target``, defaults applied."""
-    apply_defaults(spec, rows).write.mode("append").parquet(target)

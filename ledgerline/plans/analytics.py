@@ -9,6 +9,8 @@
   totals per company from mergeable quantile summaries.
 * ``monthly_sales_forecast``: next month's sales per company from its
   monthly history (least-squares trend and a three-month average).
+* ``monthly_sales_restatement``: how far late orders changed a month's sales.
+* ``uploaded_sales_reconciliation``: uploaded monthly figures against booked sales.
 
 All of these aggregate partially before any shuffle, so a company holding
 a large share of orders is reduced map-side.
@@ -16,14 +18,17 @@ a large share of orders is reduced map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.amounts import TOTAL, WIDE_TOTAL, line_amount, zero
 from ledgerline.functions.periods import as_date, closed_range, month_label
-from ledgerline.operators.canonical import distinct_lines, order_line_stats, unique_orders
-from ledgerline.operators.hierarchy import join_org
-from ledgerline.plans.reports import DEFAULT_END, DEFAULT_START, line_facts
+from ledgerline.functions.text import trim_spaces
+from ledgerline.operators.canonical import distinct_lines, order_line_stats, orders_with_stats, unique_orders
+from ledgerline.operators.hierarchy import join_company, join_org
+from ledgerline.operators.ordering import prior_maximum
+from ledgerline.plans.reports import DEFAULT_END, DEFAULT_START, line_facts, order_facts
+from ledgerline.plans.uploads import typed_upload_rows
 from ledgerline.sources.tables import Tables
 
 # HyperLogLog sketch size: 2^14 registers, about 0.8% relative error; the
@@ -156,6 +161,57 @@ def monthly_sales_forecast(t: Tables) -> DataFrame:
     return forecast_next_month(monthly_history(t))
 
 
+def monthly_sales_restatement(t: Tables) -> DataFrame:
+    """Per company and month: sales of orders that arrived in time, and of late ones.
+
+    Orders arrive by ascending order_id. One is late if an order of a later
+    month, of any company, arrived before it.
+    """
+    orders = unique_orders(t.order_headers.select("order_id", "department_id", "ordered_at"))
+    marked = prior_maximum(orders, "order_id", "ordered_at", "_latest")
+    month = month_label("ordered_at")
+    late = F.coalesce(F.trunc("_latest", "month") > F.trunc("ordered_at", "month"), F.lit(False))
+    arrived = marked.select("order_id", "department_id", month.alias("month"), late.alias("_late"))
+    facts = orders_with_stats(arrived, order_line_stats(line_facts(t)))
+    placed = facts.join(t.departments.select("department_id", "company_id"), "department_id")
+
+    def sales(amount) -> Column:
+        return F.coalesce(F.sum(amount), zero(TOTAL)).cast(TOTAL)
+
+    return placed.groupBy("company_id", "month").agg(
+        F.count_if("_late").alias("late_orders"),
+        sales(F.when(F.col("_late"), F.col("total_amount"))).alias("late_sales"),
+        sales(F.when(~F.col("_late"), F.col("total_amount"))).alias("on_time_sales"),
+        sales("total_amount").alias("final_sales"),
+    )
+
+
+def uploaded_sales_reconciliation(t: Tables) -> DataFrame:
+    """Per upload, month and company: the uploaded figure, the booked sales and their difference.
+
+    Where an upload repeats a month and company, its last line counts. Names
+    compare without outer spaces, and companies that share one add up. A known
+    company without sales in the month has booked 0; for an unknown one the
+    booked sales and the difference are null.
+    """
+    loaded, _ = typed_upload_rows(t.csv_uploads)
+    uploaded = loaded.groupBy("upload_id", "month", "company").agg(F.max_by("amount", "line_no").alias("uploaded_amount"))
+    companies = t.companies.withColumn("name", trim_spaces("name"))
+    known = companies.select(F.col("name").alias("company"), F.lit(True).alias("_known")).distinct()
+    booked = (
+        join_company(order_facts(t), t.departments, companies)
+        .groupBy(F.trunc("ordered_at", "month").alias("month"), F.col("company_name").alias("company"))
+        .agg(F.sum("total_amount").alias("_booked"))
+    )
+    amount = F.when(F.col("_known"), F.coalesce(F.col("_booked"), zero(TOTAL))).cast(TOTAL)
+    return uploaded.join(known, "company", "left").join(booked, ["month", "company"], "left").select(
+        "upload_id", "month", "company", "uploaded_amount",
+        F.coalesce(F.col("_known"), F.lit(False)).alias("known_company"),
+        amount.alias("booked_amount"),
+        (F.col("uploaded_amount") - amount).cast(WIDE_TOTAL).alias("difference"),
+    )
+
+
 def run_region_detail_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return region_detail_reconciliation(Tables(spark, folder))
 
@@ -171,3 +227,10 @@ def run_approx_order_total_quantiles(spark: SparkSession, folder: str) -> DataFr
 def run_monthly_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_sales_forecast(Tables(spark, folder))
 
+
+def run_monthly_sales_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    return monthly_sales_restatement(Tables(spark, folder))
+
+
+def run_uploaded_sales_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return uploaded_sales_reconciliation(Tables(spark, folder))

@@ -2,6 +2,8 @@
 plain least-squares fit."""
 
 import math
+from datetime import date, datetime, timezone
+from decimal import Decimal
 
 import numpy as np
 
@@ -85,3 +87,26 @@ def test_forecast_of_inactive_and_new_companies(spark):
     assert found[1]["average_forecast"] == 0 and found[1]["trend_forecast"] == 0
     assert (found[2]["trend_forecast"], found[2]["average_forecast"]) == (40, 20)
     assert found[3]["trend_forecast"] == found[3]["average_forecast"] == 7
+
+
+def test_uploaded_figures_against_booked_sales(spark, tmp_path):
+    """All rows are made up for this test."""
+    def table(name, rows, schema):
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+
+    day = datetime(2024, 3, 5, tzinfo=timezone.utc)
+    table("csv_uploads", [(1, i, line) for i, line in enumerate(
+        ["month,company,amount", "2024-03,Elm ,1.00", "2024-03,Elm,25.00", "2024-04,Elm,3.00", "2024-03,Oak,4.00", "2024-03,elm,x"], 1
+    )], "upload_id long, line_no int, line string")
+    table("companies", [(1, " Elm", 1), (2, "Elm", 1)], "company_id long, name string, region_id long")
+    table("departments", [(1, 1, "A"), (2, 2, "A")], "department_id long, company_id long, name string")
+    table("order_headers", [(1, 1, None, day, "new"), (1, 1, None, day, "new"), (2, 2, None, day, "void")],
+          "order_id long, department_id long, assigned_employee_id long, ordered_at timestamp, status string")
+    table("order_items", [(1, 1, 1, 1, Decimal(2), Decimal(5)), (2, 1, 1, 1, Decimal(9), Decimal(9)), (3, 2, 1, 1, Decimal(1), Decimal(7))],
+          "order_item_id long, order_id long, line_no int, product_id long, quantity decimal(12,2), unit_price decimal(12,2)")
+    got = analytics.run_uploaded_sales_reconciliation(spark, str(tmp_path)).orderBy("month", "company").collect()
+    assert [tuple(r) for r in got] == [
+        (1, date(2024, 3, 1), "Elm", Decimal(25), True, Decimal(17), Decimal(8)),
+        (1, date(2024, 3, 1), "Oak", Decimal(4), False, None, None),
+        (1, date(2024, 4, 1), "Elm", Decimal(3), True, Decimal(0), Decimal(3)),
+    ]
