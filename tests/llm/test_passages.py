@@ -55,6 +55,31 @@ def test_changed_passages_are_found(docs):
     assert abs(here[0] - 60) <= 1 and abs(here[1] - 140) <= 1 and 0.95 < one.similarity < 1
 
 
+def test_every_passage_of_a_chain_is_found(docs):
+    first, second = prose(20, 60), prose(21, 60)
+    rows = [(n, " ".join([first, prose(22 + n, 100), second])) for n in (1, 2)]
+    found = shared_passages.find_shared_passages(docs(rows)).collect()
+    assert sorted((r.start, r.end, r.other_start, r.other_end) for r in found) == [(0, 60, 0, 60), (160, 220, 160, 220)]
+
+
+def test_passages_of_an_alignment():
+    def found(*parts):
+        """Parts are numbers of equal words, and below zero of differing ones."""
+        here = [b"%d" % n for n in range(sum(map(abs, parts)))]
+        there, at = list(here), 0
+        for n in parts:
+            if n < 0:
+                there[at : at - n] = [b"x"] * -n
+            at += abs(n)
+        return [p[:2] for p in shared_passages.align(here, there, [], 50, 0.8)]
+
+    assert found(200, -80, 60) == [(0, 200), (280, 340)]
+    assert found(30, -10, 20) == [(0, 60)]
+    assert found(*[4, -1] * 11, 4) == [(0, 59)]
+    assert found(*[7, -3] * 5, 60, *[-3, 7] * 5)
+    assert found(30, -40, 30) == []
+
+
 def test_chains_rise_in_both_texts():
     matches = [(i, i + 7) for i in range(0, 40, 4)] + [(10, 90), (20, 3)]
     chains = shared_passages.best_chains(matches, 12)
