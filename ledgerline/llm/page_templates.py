@@ -127,10 +127,12 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def host_templates(pages: DataFrame, least_pages: int = 5, coverage: float = 0.9) -> DataFrame:
     """(host, fixed): the tokens of the fixed texts in each host's template.
 
-    ``pages`` holds host, page (any number that tells pages apart) and html. Hosts
-    with under ``least_pages`` pages show no template and have no row.
+    ``pages`` holds host, page (a number that is the same for equal html alone) and
+    html. Copies count as one page, since all their texts would look fixed. Hosts
+    with under ``least_pages`` different pages show no template and have no row.
     """
-    tokens = pages.select("host", "page", "html").mapInArrow(
+    pages = pages.groupBy("host", "page").agg(F.first("html").alias("html"))
+    tokens = pages.mapInArrow(
         _count_tokens, "host string, page long, token long, is_text boolean, times int"
     )
     part = F.xxhash64("page", "times").cast("decimal(20,0)")
@@ -161,7 +163,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[^/]*//([^/?#]+)", 1))
     hosted = pages.select("page_id", "url", "html", host.alias("host"))
-    numbered = hosted.select("host", F.xxhash64("page_id", "url", "html").alias("page"), "html").where("host != ''")
+    numbered = hosted.select("host", F.xxhash64("html").alias("page"), "html").where("host != ''")
     fixed = stored(host_templates(numbered))  # its size is then known: the pages stay in place if it is small
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

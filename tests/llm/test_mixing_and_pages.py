@@ -72,6 +72,13 @@ def test_template_text_is_left_out_and_slots_kept(spark):
     assert found[51].text == found[52].text == ""
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    rows = [(n, f"http://one.example/{n % 7}", page(1)) for n in range(9)] + [(n, f"http://two.example/{n}", page(n % 4)) for n in range(10, 30)]
+    found = page_templates.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {n: page_templates.main_text(html) for n, _, html in rows}
+    assert all(r.text for r in found)
+
+
 @pytest.mark.parametrize("html, text", [
     ("plain  text &lt;b&gt;", "plain text <b>"),
     ("<article><header><h1>A</h1></header><p>b<p>c <i>d</i>e<br>f</article><p>outside", "A\nb\nc de f"),
