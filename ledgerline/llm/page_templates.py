@@ -52,13 +52,28 @@ _ASIDE_WORDS = frozenset(
     "disqus footer header masthead menu nav navbar navigation newsletter notice notices popup promo related reply replies "
     "share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that may stand beside them in one name (post-comments, sidebar-left); others give it another sense (has-sidebar).
+_PLACE_WORDS = frozenset(
+    "area bar block bottom box button buttons container entry form global group inner item items left links list main outer page panel "
+    "post posts primary right secondary section side site slot top widgets wrap wrapper".split()
+)
 _ARTICLE = frozenset(("article", "main"))
+#: Elements that hold the article or all of the page, whatever their class says.
+_WHOLE = _ARTICLE | {"html", "body"}
 
 
 def _is_aside(name: str, marks: str, within_article: bool) -> bool:
-    if name in _ASIDE or name == "header" and not within_article:
+    if name in _WHOLE or name == "header" and within_article:
+        return False
+    if name in _ASIDE or name == "header":
         return True
-    return not _ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", marks))
+    for mark in marks.split():
+        words = set(re.findall(r"[a-z]+", mark))
+        if within_article:
+            words.discard("header")  # it holds the title, like the element
+        if words <= _ASIDE_WORDS | _PLACE_WORDS and words & _ASIDE_WORDS:
+            return True
+    return False
 
 
 def read_blocks(page: str) -> tuple[list[tuple[str, str, bool, bool]], list[str]]:

@@ -85,6 +85,9 @@ def test_copies_of_a_page_are_no_template(spark):
     ("<body>x<nav>menu<p>y</nav>z<!-- a <p> --><style>p{}</style><div class='post-comments'>hi</div>", "x\nz"),
     ("<p>a<script>never closed <p>b", "a"),
     ("<div title='a > b'>c</div>", "c"),
+    ("<html class='no-popup'><body class='has-sidebar'><div class='sidebar'>a</div><div class='with-sidebar'>b</div>", "b"),
+    ("<main role=main class=notice><article class='post comments-open'><header class='entry-header'><h1>A</h1></header>b</article></main>", "A\nb"),
+    ("<article><div class='entry-header'>A</div>b<div class='comments-area'>c</div><ul id=share-buttons><li>d</ul></article>", "A\nb"),
 ])
 def test_main_text_of_small_pages(html, text):
     assert page_templates.main_text(html) == text
