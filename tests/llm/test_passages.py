@@ -1,4 +1,5 @@
 import hashlib
+import random
 from collections import Counter
 
 import pytest
@@ -62,6 +63,22 @@ def test_every_passage_of_a_chain_is_found(docs):
     assert sorted((r.start, r.end, r.other_start, r.other_end) for r in found) == [(0, 60, 0, 60), (160, 220, 160, 220)]
 
 
+def linked(frame):
+    return {frozenset((r.doc_id, r.other_id)) for r in shared_passages.find_shared_passages(frame).collect()}
+
+
+def test_four_fifths_of_equal_words_are_enough(docs):
+    rng = random.Random(7)
+    rows, pairs = [], set()
+    for n in range(60):
+        passage = prose(200 + n, 50, "abcdefghijklmnopqrst").split()
+        changed = range(4, 49, 5) if n < 5 else rng.sample(range(1, 49), 9)
+        other = [f"new{n}x{i}" if i in changed else w for i, w in enumerate(passage)]
+        rows += [(2 * n, " ".join(passage)), (2 * n + 1, " ".join(other))]
+        pairs.add(frozenset((2 * n, 2 * n + 1)))
+    assert linked(docs(rows)) == pairs
+
+
 def test_passages_of_an_alignment():
     def found(*parts):
         """Parts are numbers of equal words, and below zero of differing ones."""
