@@ -67,6 +67,20 @@ def linked(frame):
     return {frozenset((r.doc_id, r.other_id)) for r in shared_passages.find_shared_passages(frame).collect()}
 
 
+def test_texts_meet_where_other_texts_own_the_phrases(docs):
+    """Many texts have one half of a passage and two have all of it, once as it is and once with changes."""
+    rows, pairs = [], []
+    for n in range(6):
+        passage = prose(100 + n, 60).split()
+        changed = [f"new{i}" if n % 2 and i in (14, 29, 44) else w for i, w in enumerate(passage)]
+        halves = [passage[:30], passage[30:]] * (1 if n < 3 else 7 if n % 2 else 20)
+        for i, part in enumerate([*halves, passage, changed]):
+            rows.append((1000 * n + i, " ".join([prose(9000 + 100 * n + i, 20), *part])))
+        pairs.append(frozenset((rows[-1][0], rows[-2][0])))
+    found = linked(docs(rows))
+    assert found >= set(pairs)
+
+
 def test_four_fifths_of_equal_words_are_enough(docs):
     rng = random.Random(7)
     rows, pairs = [], set()
