@@ -1,7 +1,7 @@
 """Language-model scores by Katz backoff over word pairs.
 
 A word's probability after another comes from how often the pair occurs in the
-training texts, discounted by Good-Turing; the mass set free goes to words never
+training texts, discounted by smoothed Good-Turing; the mass set free goes to words never
 seen there, by their own probability, with a weight that makes all probabilities
 after a word sum to one.
 
@@ -40,15 +40,21 @@ _WORDS, _PAIRS = 0, 1
 def discounts(kinds: np.ndarray) -> np.ndarray:
     """Good-Turing discount factor of the counts 0 to 5, from how many items have each count up to 6.
 
-    Where the counts of counts are too irregular for it (in small corpora), half a count is taken off.
+    How many items have a count r is first smoothed to a power of r, since copies in a corpus
+    make some counts too frequent. Where they don't fall fast enough for any discount (in
+    corpora of a few texts), half a count is taken off.
     """
     r = np.arange(1, _DISCOUNTED + 1)
-    plain = 1 - 0.5 / r
-    with np.errstate(all="ignore"):
-        rest = (_DISCOUNTED + 1) * kinds[_DISCOUNTED + 1] / kinds[1]
-        factor = ((r + 1) * kinds[r + 1] / (r * kinds[r]) - rest) / (1 - rest)
-    usable = np.isfinite(factor).all() and (factor > 0).all() and (factor < 1).all()
-    return np.append(1.0, factor if usable else plain)
+    known = np.flatnonzero(kinds[1 : _DISCOUNTED + 2]) + 1
+    slope = 0.0
+    if len(known) > 1:
+        before = np.append(0, known[:-1])
+        after = np.append(known[1:], 2 * known[-1] - before[-1])
+        slope = np.polyfit(np.log(known), np.log(2 * kinds[known] / (after - before)), 1)[0]
+    if slope >= -1:
+        return np.append(1.0, 1 - 0.5 / r)
+    rest = (_DISCOUNTED + 1.0) ** (slope + 1)
+    return np.append(1.0, ((1 + 1 / r) ** (slope + 1) - rest) / (1 - rest))
 
 
 class Block:

@@ -98,6 +98,14 @@ def test_backoff_probabilities(docs, monkeypatch, block_words, bucket_keys):
         assert math.isclose(r.score, sum(math.log10(after(v, w)) for v, w in zip(["^", *t], t)), rel_tol=1e-5)
 
 
+def test_irregular_counts_still_have_good_turing_discounts():
+    """More items occur five times than the counts around it suggest, as in a corpus with copies."""
+    factors = backoff_scores.discounts(np.array([0, 1579638, 246704, 51653, 21705, 18939, 7580, 35799]))
+    assert factors[0] == 1 and 0 < factors[1] < 0.3 and factors[5] < 1 and (np.diff(factors[1:]) > 0).all()
+    power = backoff_scores.discounts(np.array([0, *(1e6 / np.arange(1, 7) ** 2), 9]))
+    assert np.allclose(power[1:], [(r / (r + 1) - 1 / 6) / (5 / 6) for r in range(1, 6)])
+
+
 def test_quality_counts_of_a_text():
     text = "a b c a b c\n\na b c a b c\n #x# | é"
     counts = quality_votes.text_counts(text)
