@@ -63,11 +63,21 @@ def is_blank(text: str | Column) -> Column:
 
 def csv_fields(line: str | Column) -> Column:
     """array<string> of the CSV fields of one line (see module notes)."""
-    raw = F.regexp_extract_all(_col(line), F.lit(_FIELD), 0)
-    return F.transform(
-        raw,
-        lambda f: F.replace(F.regexp_replace(f, _QUOTED_CHUNK, "$1"), F.lit('""'), F.lit('"')),
-    )
+    return F.transform(_raw_fields(line), _unquoted)
+
+
+def csv_values(record: str | Column) -> Column:
+    """Like :func:`csv_fields` for a whole record, which may hold line breaks inside
+    quotes; a field without any character is null, ``""`` is an empty string."""
+    return F.transform(_raw_fields(record), lambda f: F.when(f != F.lit(""), _unquoted(f)))
+
+
+def _raw_fields(line: str | Column) -> Column:
+    return F.regexp_extract_all(_col(line), F.lit(_FIELD), 0)
+
+
+def _unquoted(field: Column) -> Column:
+    return F.replace(F.regexp_replace(field, _QUOTED_CHUNK, "$1"), F.lit('""'), F.lit('"'))
 
 
 def csv_quote(value: str | Column, quote_empty: bool = True) -> Column:

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerline.functions.amounts import TOTAL
 from ledgerline.functions.periods import as_date, calendar_months, closed_range
@@ -35,7 +34,13 @@ from ledgerline.plans.reports import (
     summary_rows,
 )
 from ledgerline.session import run_folder, shared_folder
-from ledgerline.sources.csv_files import as_file_lines, bom_header, ordered_lines, write_single_file
+from ledgerline.sources.csv_files import (
+    as_file_lines,
+    bom_header,
+    ordered_lines,
+    read_table_file,
+    write_single_file,
+)
 from ledgerline.sources.tables import Tables
 
 
@@ -141,6 +146,19 @@ def export_details_per_region(t: Tables, target: str, start=DEFAULT_START, end=D
     return rows.orderBy("region_name", *detail_order()).select("region_name", *DETAIL_COLUMNS)
 
 
+def import_order_summary(spark: SparkSession, path: str) -> DataFrame:
+    """Load an exported order summary back, typed: times to the microsecond, totals exactly,
+    names as they were, line breaks included. A value of the wrong type is an error."""
+    raw = read_table_file(spark, path, SUMMARY_COLUMNS)
+    return raw.select(
+        F.col("order_id").cast("bigint"),
+        F.to_timestamp(F.regexp_replace("ordered_at", r"\+00$", "Z")).alias("ordered_at"),
+        "status", "region_name", "company_name", "department_name", "employee_name",
+        F.col("item_count").cast("bigint"),
+        F.col("total_amount").cast(TOTAL),
+    )
+
+
 def csv_round_trip(t: Tables, folder: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Write the order summary as CSV, read it back by position with its types,
     and list every order_id that is missing, extra or changed."""
@@ -154,27 +172,7 @@ def summary_file_problems(t: Tables, target: str, start=DEFAULT_START, end=DEFAU
     original = summary_rows(t, closed_range("ordered_at", as_date(start), as_date(end))).select(
         *SUMMARY_COLUMNS[:-1], F.col("total_amount").cast(TOTAL)
     )
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in SUMMARY_COLUMNS])
-    raw = (
-        t.spark.read.schema(schema)
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", None)
-        .option("emptyValue", "")
-        .option("multiLine", True)  # a quoted name may hold a line break
-        .option("lineSep", "\n")
-        .csv(target)
-    )
-    back = raw.select(
-        F.col("order_id").cast("bigint").alias("order_id"),
-        F.to_timestamp(F.regexp_replace("ordered_at", r"\+00$", "Z")).alias("ordered_at"),
-        *["status", "region_name", "company_name", "department_name", "employee_name"],
-        F.col("item_count").cast("bigint").alias("item_count"),
-        F.col("total_amount").cast(TOTAL).alias("total_amount"),
-    )
+    back = import_order_summary(t.spark, target)
     a = original.select(*[F.col(c).alias(f"a_{c}") for c in SUMMARY_COLUMNS])
     b = back.select(*[F.col(c).alias(f"b_{c}") for c in SUMMARY_COLUMNS])
     joined = a.join(b, F.col("a_order_id") == F.col("b_order_id"), "full")

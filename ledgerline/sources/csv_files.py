@@ -7,17 +7,22 @@ row, so it lands at the start of the first part and an empty report still
 has its header. Executors write the parts in parallel.
 
 A spreadsheet wants one file, so :func:`write_single_file` lets one executor
-task write the lines in order and then renames its part. Writing one file is
-sequential by nature; callers that can read a folder of parts may skip it.
+task copy the sorted partitions one after the other and then renames its part.
+Writing one file is sequential by nature, but no task sorts a whole export;
+callers that can read a folder of parts may skip the copy.
+
+Reading is parallel even where quoted fields hold line breaks
+(:func:`read_records`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.text import BOM
+from ledgerline.functions.text import BOM, csv_values
 from ledgerline.operators.ordering import number_rows
+from ledgerline.session import shared_folder
 
 
 def ordered_lines(body: DataFrame, line: Column, order_by: list[Column], header: str | None) -> DataFrame:
@@ -35,7 +40,7 @@ def ordered_lines(body: DataFrame, line: Column, order_by: list[Column], header:
         keyed = head.unionByName(keyed)
     keys = [F.col("_head")] + [F.col(f"_k{i}").asc_nulls_last() for i in range(len(order_by))]
     numbered = number_rows(keyed, keys, "line_no")
-    return numbered.select("line_no", "value").sortWithinPartitions("line_no")
+    return numbered.select("line_no", "value")
 
 
 def write_parts(lines: DataFrame, folder: str) -> None:
@@ -62,11 +67,13 @@ def part_order(name: str) -> tuple[int, str]:
 
 
 def write_single_file(lines: DataFrame, target: str, staging: str) -> str:
-    """Write (line_no, value) lines in order into the one file ``target`` (replaced if present).
+    """Write (line_no, value) lines into the one file ``target`` (replaced if present).
 
+    The lines must lie in order, partition by partition, as :func:`ordered_lines` and
+    :func:`read_lines` leave them. One task reads the partitions in turn and copies them.
     ``staging`` is a new folder for this call on the same file system; it is gone afterwards.
     """
-    write_parts(lines.repartition(1).sortWithinPartitions("line_no"), f"{staging}/parts")
+    write_parts(lines.coalesce(1), f"{staging}/parts")
     jvm, folder, fs, conf = _hadoop(lines.sparkSession, f"{staging}/parts")
     part = next(s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-"))
     _, file, _, _ = _hadoop(lines.sparkSession, target)
@@ -101,6 +108,71 @@ def _starts_with_bom(spark: SparkSession, path: str) -> bool:
     return head == [0xEF, 0xBB, 0xBF]
 
 
+_SPLIT = ["part", "file", "split"]
+
+
+def _text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(line, at): ``at`` sorts as the file does. Parts go by their number, since by name
+    part-100000 would come before part-20000."""
+    part = F.regexp_extract(F.col("_metadata.file_name"), r"^part-(\d+)", 1).try_cast("long")
+    return spark.read.option("lineSep", "\n").text(path).select(
+        F.col("value").alias("line"),
+        F.struct(
+            F.coalesce(part, F.lit(-1)).alias("part"),
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("row"),
+        ).alias("at"),
+    )
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """(at, record): the CSV records of a file or folder of parts, line breaks inside
+    quotes included. ``at`` sorts them as in the file.
+
+    A line starts a record if an even number of quotes comes before it. Each split of the
+    file counts its quotes; their running sum tells which splits begin inside a field. Only
+    records of several lines are put together, so the file is read in parallel, and the
+    result does not depend on where it is split. Raises ValueError if the file ends inside
+    a quoted field.
+    """
+    shared_folder(spark)
+    quotes = F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))
+    # Stored once: a second reading could split the file elsewhere.
+    lines = _text_lines(spark, path).select("at", "at.*", "line", quotes.alias("quotes")).checkpoint(eager=True)
+    # One row per split of the file: few, and small.
+    splits = lines.groupBy(*_SPLIT).agg(F.sum("quotes").alias("quotes"))
+    if (splits.agg(F.sum("quotes")).first()[0] or 0) % 2:
+        raise ValueError(f"{path} ends inside a quoted field")
+    earlier_splits = Window.orderBy(*_SPLIT).rowsBetween(Window.unboundedPreceding, -1)
+    before = splits.select(*_SPLIT, F.coalesce(F.sum("quotes").over(earlier_splits), F.lit(0)).alias("before"))
+
+    so_far = Window.partitionBy(*_SPLIT).orderBy("row").rowsBetween(Window.unboundedPreceding, 0)
+    open_quotes = F.col("before") + F.sum("quotes").over(so_far) - F.col("quotes")
+    marked = lines.join(F.broadcast(before), _SPLIT).withColumn("starts", open_quotes % 2 == 0)
+    whole = F.col("starts") & (F.col("quotes") % 2 == 0)
+    several = marked.where(~whole).checkpoint(eager=True)
+
+    start = F.when(F.col("starts"), F.col("at"))
+    last = several.groupBy(*_SPLIT).agg(F.max(start).alias("last"))
+    carried = last.select(*_SPLIT, F.max("last").over(earlier_splits).alias("carried"))
+    joined = (
+        several.join(F.broadcast(carried), _SPLIT)
+        .withColumn("first", F.coalesce(F.max(start).over(so_far), "carried"))
+        .groupBy("first").agg(F.array_sort(F.collect_list(F.struct("at", "line"))).alias("lines"))
+        .select(F.col("first").alias("at"), F.array_join("lines.line", "\n").alias("record"))
+    )
+    return marked.where(whole).select("at", F.col("line").alias("record")).unionByName(joined)
+
+
+def read_table_file(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """The rows of a CSV file below its header line, as text columns named by position.
+    An empty field is null, ``""`` an empty string; missing fields are null."""
+    records = read_records(spark, path)
+    rows = records.where(F.col("at") > records.agg(F.min("at")).scalar()).select(csv_values("record").alias("values"))
+    return rows.select(*[F.get("values", F.lit(i)).alias(c) for i, c in enumerate(columns)])
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """(line_no, line) of a text file or folder of parts, in file order.
 
@@ -108,16 +180,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     the split; numbering is distributed (see :func:`number_rows`). A leading
     byte-order mark is kept on line 1.
     """
-    raw = spark.read.option("lineSep", "\n").text(path)
-    ordered = raw.select(
-        F.col("value").alias("line"),
-        F.struct(
-            F.col("_metadata.file_path"),
-            F.col("_metadata.file_block_start"),
-            F.monotonically_increasing_id(),
-        ).alias("_at"),
-    )
-    numbered = number_rows(ordered, ["_at"], "line_no")
+    numbered = number_rows(_text_lines(spark, path), ["at"], "line_no")
     line = F.col("line")
     if _starts_with_bom(spark, path):
         line = F.when(F.col("line_no") == 1, F.concat(F.lit(BOM), line)).otherwise(line)
