@@ -86,7 +86,7 @@ def run(args: argparse.Namespace, spark: SparkSession) -> str:
         return jobs.download_job_result(jobs.ledger(t, store), args.job_id, args.output)
     if args.command == "reload":
         integrity.reload_dataset(t, args.target)
-        return integrity.current_version(spark, args.target)
+        return f"{args.target} holds the new tables"
     raise ValueError(f"unknown command {args.command}")
 
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Mapping
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from ledgerline.functions.text import csv_quote, join_fields, timestamp_text
 from ledgerline.model import DETAIL_LABELS, SUMMARY_LABELS
 from ledgerline.operators.canonical import order_line_stats
 from ledgerline.plans.reports import DEFAULT_END, DEFAULT_REGION, DEFAULT_START, line_facts
-from ledgerline.session import run_folder, shared_folder
+from ledgerline.session import configure, run_folder, shared_folder
 from ledgerline.sources.csv_files import as_file_lines, ordered_lines, write_single_file
 from ledgerline.sources.tables import Tables
 
@@ -91,6 +92,30 @@ def run_template(t: Tables, sql: str, params: dict[str, object]) -> DataFrame:
             t.spark.catalog.dropTempView(name)
 
 
+def run_script(t: Tables, script: str, params: Mapping[str, object], target: str, labels: dict[str, str] | None = None) -> DataFrame:
+    """Run a script of several statements, each ended by ``;``, and write the rows of the last
+    one as the CSV file ``target``, replacing it. Returns those rows.
+
+    ``CREATE TEMPORARY VIEW`` keeps a result for the statements after it. The script runs in a
+    session of its own, so its temporary results meet no one else's, and they are dropped when it
+    ends, also by an error. Values are bound to ``:name`` markers anywhere in the script; if one is
+    missing, nothing runs. A failing statement ends the script and leaves the file as it was.
+    """
+    shared_folder(t.spark)
+    session = configure(t.spark.newSession())
+    own = Tables(session, t.folder)
+    register_views(own)
+    try:
+        rows = session.sql(f"BEGIN\n{script}\nEND", args=dict(params))
+        rows = rows.checkpoint(eager=True)  # the file and the caller read this copy
+        write_single_file(result_csv_lines(rows, labels), target, run_folder(t.spark, "staging"))
+        return rows
+    finally:
+        for view in session.catalog.listTables():
+            if view.isTemporary:
+                session.catalog.dropTempView(view.name)
+
+
 def csv_line_for(df: DataFrame, quote_empty: bool = False):
     """One CSV line per row: timestamps as ``yyyy-MM-dd HH:mm:ss+00``, other
     values as text, quoted only where needed."""
@@ -150,6 +175,12 @@ def run_sql_template_run(spark: SparkSession, folder: str) -> DataFrame:
     return rows
 
 
+def run_sql_script_run(spark: SparkSession, folder: str) -> DataFrame:
+    target = f"{run_folder(spark, 'templates')}/company_shares.csv"
+    params = {"start": DEFAULT_START, "end": DEFAULT_END}
+    return run_script(Tables(spark, folder), template("company_shares"), params, target)
+
+
 def run_order_details_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     params = {"region": DEFAULT_REGION, "start_date": DEFAULT_START, "end_date": DEFAULT_END}

@@ -11,14 +11,14 @@ from ledgerline.model import MODEL_TABLES
 from ledgerline.operators.integrity import all_duplicate_keys, all_null_violations, all_orphans
 from ledgerline.plans import integrity
 from ledgerline.session import run_folder
+from ledgerline.sources.storage import current_tables
 
 
 def test_reload_keeps_only_valid_rows_and_is_repeatable(spark):
     t = Tables(spark, odd_dir())
     first_target = run_folder(spark, "test-reload")
     summary = {r["table_name"]: r for r in integrity.reload_dataset(t, first_target).collect()}
-    version = integrity.current_version(spark, first_target)
-    loaded = Tables(spark, version)
+    loaded = current_tables(spark, first_target)
     tables = {spec.name: loaded.table(spec.name) for spec in MODEL_TABLES}
     assert all_null_violations(tables).count() == 0
     assert all_duplicate_keys(tables).count() == 0
@@ -31,7 +31,7 @@ def test_reload_keeps_only_valid_rows_and_is_repeatable(spark):
         assert comment
     second_target = run_folder(spark, "test-reload")
     integrity.reload_dataset(t, second_target)
-    reloaded = Tables(spark, integrity.current_version(spark, second_target))
+    reloaded = current_tables(spark, second_target)
     for spec in MODEL_TABLES:
         a = loaded.table(spec.name)
         b = reloaded.table(spec.name)
@@ -65,7 +65,7 @@ def test_cascade_delete_leaves_no_orphan_lines(spark, sf001):
     deleted = integrity.cascade_delete_orders(t, target, dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc))
     gone = deleted.filter(F.col("table_name") == "order_headers").select(F.col("row_id").alias("order_id"))
     assert gone.count() > 0
-    after = Tables(spark, target)
+    after = current_tables(spark, target)
     assert after.order_items.join(gone, "order_id", "left_semi").count() == 0
     assert after.order_headers.join(gone, "order_id", "left_semi").count() == 0
     kept_other = t.order_headers.filter(F.col("status") != "cancelled").select("order_id").distinct().count()
