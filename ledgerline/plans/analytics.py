@@ -27,7 +27,7 @@ from ledgerline.functions.text import trim_spaces
 from ledgerline.operators.canonical import distinct_lines, order_line_stats, orders_with_stats, unique_orders
 from ledgerline.operators.hierarchy import join_company, join_org
 from ledgerline.operators.ordering import prior_maximum
-from ledgerline.plans.reports import DEFAULT_END, DEFAULT_START, line_facts, order_facts
+from ledgerline.plans.reports import DEFAULT_END, DEFAULT_START, line_facts, order_facts, lines_with_orders
 from ledgerline.plans.uploads import typed_upload_rows
 from ledgerline.sources.tables import Tables
 
@@ -52,8 +52,7 @@ def region_detail_reconciliation(t: Tables, start=DEFAULT_START, end=DEFAULT_END
     # Lines are reduced to one row per (region, product) before the product
     # join, so a product on a large share of lines adds no join skew.
     per_product = (
-        line_facts(t)
-        .join(org, "order_id")
+        lines_with_orders(t, org)
         .groupBy("region_name", "product_id")
         .agg(F.sum(line_amount()).alias("_amount"), F.count(F.lit(1)).alias("_lines"))
     )

@@ -31,7 +31,8 @@ def monthly_sales_for_months(
 ) -> DataFrame:
     """(month, company_name, sales) for the given months, from all orders and lines."""
     kept = unique_orders(orders).withColumn("month", month_label("ordered_at")).join(months, "month", "left_semi")
-    facts = orders_with_stats(kept, order_line_stats(counted_lines(lines)))
+    touched = lines.join(kept.select("order_id"), "order_id", "left_semi")
+    facts = orders_with_stats(kept, order_line_stats(counted_lines(touched)))
     joined = join_company(facts, departments, companies)
     return joined.groupBy("month", "company_name").agg(
         F.coalesce(F.sum("total_amount"), zero(WIDE_TOTAL)).cast(TOTAL).alias("sales")

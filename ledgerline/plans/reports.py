@@ -84,6 +84,20 @@ def line_facts(t: Tables, orders: DataFrame | None = None) -> DataFrame:
     return counted_lines(lines)
 
 
+def lines_with_orders(t: Tables, orders: DataFrame) -> DataFrame:
+    """Counted lines with the columns of their orders (one row per order_id).
+
+    Lines and orders are joined once, before lines are counted. The order's columns are
+    keys of that count beside (order_id, line_no): they follow from the order, so they
+    split no group, and the rows stay where the join put them.
+    """
+    lines = t.order_items.select("order_item_id", "order_id", "line_no", "product_id", "quantity", "unit_price")
+    values = ["product_id", "quantity", "unit_price"]
+    return lines.join(orders, "order_id").groupBy("line_no", *orders.columns).agg(
+        *[F.min_by(c, "order_item_id").alias(c) for c in values]
+    )
+
+
 def order_facts(t: Tables, condition: Column | None = None) -> DataFrame:
     """Unique orders (optionally filtered first) with their line statistics."""
     orders = unique_orders(t.order_headers, condition)
@@ -127,8 +141,8 @@ def detail_rows(t: Tables, regions: DataFrame, start, end) -> DataFrame:
     with organisation, product and category names; unsorted."""
     orders = unique_orders(t.order_headers, closed_range("ordered_at", as_date(start), as_date(end)))
     org = join_org(orders, t.departments, t.companies, regions)
-    lines = line_facts(t, org).join(org, "order_id")
-    return join_products(lines, t.products, t.product_categories).withColumn(
+    named = org.select("order_id", "ordered_at", "region_name", "company_name", "department_name")
+    return join_products(lines_with_orders(t, named), t.products, t.product_categories).withColumn(
         "line_amount", (F.col("quantity") * F.col("unit_price")).cast("decimal(25,4)")
     )
 

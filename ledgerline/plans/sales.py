@@ -21,7 +21,7 @@ from ledgerline.functions.periods import as_date, month_label, whole_days
 from ledgerline.model import ORDER_STATUSES
 from ledgerline.operators.canonical import order_line_stats, orders_with_stats, unique_orders
 from ledgerline.operators.hierarchy import join_company, join_org
-from ledgerline.plans.reports import DEFAULT_END, DEFAULT_START, line_facts, order_facts
+from ledgerline.plans.reports import DEFAULT_END, DEFAULT_START, line_facts, order_facts, lines_with_orders
 from ledgerline.sources.tables import Tables
 
 
@@ -80,7 +80,7 @@ def category_month_sales(t: Tables, start=DEFAULT_START, end=DEFAULT_END) -> Dat
     orders = unique_orders(
         t.order_headers.select("order_id", "ordered_at"), whole_days("ordered_at", as_date(start), as_date(end))
     )
-    lines = line_facts(t).join(orders, "order_id")
+    lines = lines_with_orders(t, orders)
     monthly = lines.groupBy("product_id", month_label("ordered_at").alias("month")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("quantity").alias("quantity"),
@@ -137,7 +137,7 @@ def inactive_product_sales(t: Tables, start=DEFAULT_START, end=DEFAULT_END) -> D
         t.order_headers.select("order_id", "ordered_at"), whole_days("ordered_at", as_date(start), as_date(end))
     )
     inactive = t.products.filter(~F.col("is_active")).select("product_id")
-    lines = line_facts(t).join(orders, "order_id").join(inactive, "product_id")
+    lines = lines_with_orders(t, orders).join(inactive, "product_id")
     return lines.groupBy("product_id", month_label("ordered_at").alias("month")).agg(
         F.count(F.lit(1)).alias("lines"), F.sum(line_amount()).cast(TOTAL).alias("sales")
     )
