@@ -119,6 +119,13 @@ def timestamp_text(ts: str | Column) -> Column:
     )
 
 
+def name_order(name: str | Column, collation: str | None) -> Column:
+    """Sorts names by the rules of a language (``ja``, ``de``) or by the general ones
+    (``UNICODE``), nulls last; without a collation by code point."""
+    c = _col(name)
+    return (F.collate(c, collation) if collation else c).asc_nulls_last()
+
+
 def join_fields(fields: list[Column], sep: str = ",") -> Column:
     """Join already-encoded fields into one line."""
     return F.concat_ws(sep, *fields)

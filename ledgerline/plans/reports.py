@@ -31,6 +31,7 @@ from ledgerline.functions.periods import (
     month_label,
     whole_days,
 )
+from ledgerline.functions.text import name_order
 from ledgerline.operators.canonical import (
     counted_lines,
     order_line_stats,
@@ -43,6 +44,7 @@ from ledgerline.operators.hierarchy import (
     join_products,
     with_assignee_name,
 )
+from ledgerline.operators.ordering import number_rows
 from ledgerline.sources.tables import Tables
 
 DEFAULT_START = "2024-01-01"
@@ -150,32 +152,37 @@ def detail_rows(t: Tables, regions: DataFrame, start, end) -> DataFrame:
 DETAIL_SORT_KEYS = ["company_name", "department_name", "category_name", "ordered_at", "product_name", "order_id", "line_no"]
 
 
-def detail_order() -> list[Column]:
+def detail_order(collation: str | None = None) -> list[Column]:
     """Ascending with nulls last, as the source database sorts (a department name may be null)."""
-    return [F.col(c).asc_nulls_last() for c in DETAIL_SORT_KEYS]
+    return [name_order(c, collation if c.endswith("_name") else None) for c in DETAIL_SORT_KEYS]
 
 
-def order_details_by_region(t: Tables, region=DEFAULT_REGION, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+def order_details_by_region(
+    t: Tables, region=DEFAULT_REGION, start=DEFAULT_START, end=DEFAULT_END, collation: str | None = None
+) -> DataFrame:
     """Every counted line of the named region's orders in a closed range.
 
     The region name matches exactly (case and spaces matter) and is bound as
     a value. Rows sort by company, department, category, time and product,
-    ties broken by order and line number.
+    ties broken by order and line number; names by ``collation`` if given.
     """
     regions = t.regions.filter(F.col("name") == F.lit(region))
     rows = detail_rows(t, regions, start, end)
-    return rows.orderBy(*detail_order()).select(*DETAIL_COLUMNS)
+    return rows.orderBy(*detail_order(collation)).select(*DETAIL_COLUMNS)
 
 
-def monthly_company_sales(t: Tables, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+def monthly_company_sales(
+    t: Tables, start=DEFAULT_START, end=DEFAULT_END, collation: str | None = None
+) -> DataFrame:
     """(month, company_name, sales) for every pair with an order in
-    start <= ordered_at < end + 1 month; companies sharing a name merge."""
+    start <= ordered_at < end + 1 month; companies sharing a name merge. Names
+    sort by ``collation`` if given."""
     facts = order_facts(t, month_extended("ordered_at", as_date(start), as_date(end)))
     joined = join_company(facts, t.departments, t.companies)
     return (
         joined.groupBy(month_label("ordered_at").alias("month"), "company_name")
         .agg(F.coalesce(F.sum("total_amount"), zero(WIDE_TOTAL)).cast(TOTAL).alias("sales"))
-        .orderBy("month", "company_name")
+        .orderBy("month", name_order("company_name", collation))
     )
 
 
@@ -259,6 +266,38 @@ def sales_pivot_from_long(long: DataFrame, start=DEFAULT_START, end=DEFAULT_END)
     )
 
 
+def sales_with_subtotals(t: Tables, start=DEFAULT_START, end=DEFAULT_END, collation: str = "UNICODE") -> DataFrame:
+    """Orders and sales per department over whole days, a subtotal after each company and each
+    region, and the total last, numbered as printed. Names sort by ``collation``, equal ones by id.
+    No order, no row."""
+    facts = order_facts(t, whole_days("ordered_at", as_date(start), as_date(end)))
+    levels = ["region", "company", "department"]
+    keyed = join_org(facts, t.departments, t.companies, t.regions).select(
+        *[F.struct(F.col(f"{x}_id").alias("id"), F.col(f"{x}_name").alias("name")).alias(x) for x in levels], "total_amount"
+    )
+    rows = keyed.rollup(*levels).agg(
+        F.grouping_id().alias("above"),  # 0 for a department, 1, 3 and 7 for what is above it
+        F.count(F.lit(1)).alias("orders"),
+        F.coalesce(F.sum("total_amount"), zero(WIDE_TOTAL)).cast(WIDE_TOTAL).alias("sales"),
+    )
+    order = []
+    for level, group in zip(levels, (7, 3, 1)):
+        order += [F.col("above") >= group, name_order(f"{level}.name", collation), F.col(f"{level}.id")]
+    level = F.when(F.col("above") == 0, "department").when(F.col("above") == 1, "company").when(F.col("above") == 3, "region")
+    return number_rows(rows, order, "line_no").select(
+        F.col("line_no").cast("int").alias("line_no"),
+        F.coalesce(level, F.lit("total")).alias("level"),
+        *[F.col(f"{x}.id").alias(f"{x}_id") for x in levels],
+        F.when(F.col("above") == 0, F.col("department.name")).when(F.col("above") == 1, F.col("company.name"))
+        .otherwise(F.col("region.name")).alias("name"),
+        "orders", "sales",
+    )
+
+
+def run_sales_report_with_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    return sales_with_subtotals(Tables(spark, folder))
+
+
 def run_order_summary(spark: SparkSession, folder: str) -> DataFrame:
     return order_summary(Tables(spark, folder))
 
