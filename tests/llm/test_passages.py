@@ -81,6 +81,18 @@ def test_texts_meet_where_other_texts_own_the_phrases(docs):
     assert found >= set(pairs)
 
 
+def test_changed_passages_of_frequent_phrases_are_found(docs):
+    """Ten pairs share 60 words with three changes, and each half is in 20 other texts."""
+    rows, pairs = [], set()
+    for n in range(10):
+        passage = prose(300 + n, 60).split()
+        changed = [f"new{n}x{i}" if i in (11 + n, 33, 50 - n) else w for i, w in enumerate(passage)]
+        for i, part in enumerate([*[passage[:30], passage[30:]] * 20, passage, changed]):
+            rows.append((1000 * n + i, " ".join([prose(20_000 + 100 * n + i, 20), *part])))
+        pairs.add(frozenset((rows[-1][0], rows[-2][0])))
+    assert linked(docs(rows)) >= pairs
+
+
 def test_four_fifths_of_equal_words_are_enough(docs):
     rng = random.Random(7)
     rows, pairs = [], set()
