@@ -79,6 +79,47 @@ def test_copies_of_a_page_are_no_template(spark):
     assert all(r.text for r in found)
 
 
+def plain_page(n: int) -> str:
+    """An invented web page whose names say nothing about its parts."""
+    body = "".join(f"<p>{prose(n * 10 + i, 30)}</p>" for i in range(1 + n % 4))
+    links = "".join(f"<li><a href=/{i}>{prose(n + i, 40)}</a></li>" for i in range(5))
+    return (
+        f"<html><body><div class=a><ul>{links}</ul></div><div class=b><div class=c>{prose(n + 900, 8)}</div>"
+        f"<div class='d d-{n}'><h1>Title {n}</h1><div class=e>{body}<p>Written by us</p></div></div></div><div class=f>{prose(n + 800, 6)}</div></body></html>"
+    )
+
+
+def test_the_template_finds_the_article_without_telling_names(spark):
+    rows = [(n, f"http://one.example/{n}", plain_page(n)) for n in range(20)]
+    found = page_templates.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {
+        n: "\n".join([f"Title {n}", *(prose(n * 10 + i, 30) for i in range(1 + n % 4))]) for n in range(20)
+    }
+
+
+def test_fixed_texts_are_those_with_the_vector_of_elements(spark):
+    """Compared with occurrence vectors that are written out in full."""
+    pages = [plain_page(n) for n in range(11)] + [plain_page(3)]
+    rows = [("one", hash(page), page) for page in pages]
+    [found] = page_templates.host_templates(spark.createDataFrame(rows, "host string, page long, html string")).collect()
+    vectors = {}
+    for number, html in enumerate(pages[:11]):
+        blocks, elements = page_templates.read_blocks(html)
+        for token in [(b.place, b.text) for b in blocks] + [(place, "") for place, _ in elements]:
+            vectors.setdefault(token, [0] * 11)[number] += 1
+    of_elements = [v for (_, text), v in vectors.items() if not text]
+    fixed = {page_templates._token(*t) for t, v in vectors.items() if t[1] and all(v) and v in of_elements}
+    assert set(found.fixed) == fixed and len(fixed) == 1
+
+
+def test_no_pages_and_a_very_long_page(spark):
+    schema = "page_id long, url string, html string, host string, fixed int"
+    assert page_templates.extract_main_text(spark.createDataFrame([], schema)).count() == 0
+    text = "word " * 1_000_000
+    [row] = page_templates.extract_main_text(spark.createDataFrame([(1, "http://a/", f"<nav>x</nav><p>{text}</p>", "h", 1)], schema)).collect()
+    assert row.text == text.strip() and row.n_chars == len(row.text)
+
+
 @pytest.mark.parametrize("html, text", [
     ("plain  text &lt;b&gt;", "plain text <b>"),
     ("<article><header><h1>A</h1></header><p>b<p>c <i>d</i>e<br>f</article><p>outside", "A\nb\nc de f"),
