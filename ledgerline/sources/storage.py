@@ -103,17 +103,22 @@ def publish_tables(spark: SparkSession, target: str, tables: dict[str, str]) ->
     Tables that are not named keep their version. The old versions stay, so a reader who
     has begun with them can finish. One program at a time may publish to a target.
     """
+    known = current_versions(spark, target)
+    write_text(spark, f"{target.rstrip('/')}/CURRENT", json.dumps(known | tables, indent=1, sort_keys=True))
+
+
+def current_versions(spark: SparkSession, target: str) -> dict[str, str]:
+    """The path of each table version that readers of ``target`` should use; empty before the first."""
     pointer = f"{target.rstrip('/')}/CURRENT"
-    known = json.loads(read_text(spark, pointer)) if exists(spark, pointer) else {}
-    write_text(spark, pointer, json.dumps(known | tables, indent=1, sort_keys=True))
+    return json.loads(read_text(spark, pointer)) if exists(spark, pointer) else {}
 
 
 def current_tables(spark: SparkSession, target: str) -> Tables:
     """The tables that readers of ``target`` should use."""
-    pointer = f"{target.rstrip('/')}/CURRENT"
-    if not exists(spark, pointer):
+    versions = current_versions(spark, target)
+    if not versions:
         raise FileNotFoundError(f"no loaded version under {target}")
     found = Tables(spark, target)
-    for name, path in json.loads(read_text(spark, pointer)).items():
+    for name, path in versions.items():
         found = found.with_table(name, spark.read.parquet(path))
     return found
