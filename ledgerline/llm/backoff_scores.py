@@ -138,10 +138,9 @@ def _deal(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each bucket and the positions of its keys; the same for the same keys."""
     bucket = (keys >> np.uint64(20)) % np.uint64(buckets)
     order = np.argsort(bucket, kind="stable")
-    ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    for b in range(buckets):
-        if ends[b] < ends[b + 1]:
-            yield b, order[ends[b] : ends[b + 1]]
+    found, starts = np.unique(bucket[order], return_index=True)
+    for b, start, end in zip(found.tolist(), starts, [*starts[1:], len(order)]):
+        yield b, order[start:end]
 
 
 def _table(columns: dict[str, list], schema: pa.Schema) -> pa.RecordBatch:
@@ -213,7 +212,7 @@ class _Model:
 _SCORES = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
 _SCORED = (
     "block long, n_tokens array<long>, n_known array<long>, base_score array<double>, score array<double>, bucket int, "
-    "keys array<long>, seen array<float>, lower array<float>, after array<int>, texts array<int>"
+    "keys array<long>, seen array<double>, lower array<double>, after array<int>, texts array<int>"
 )
 _WEIGHTS = "block long, texts array<int>, weights array<double>"
 
@@ -224,7 +223,7 @@ def _score_blocks(model: _Model, buckets: int) -> Callable:
     schema = pa.schema([
         ("block", pa.int64()), ("n_tokens", pa.list_(pa.int64())), ("n_known", pa.list_(pa.int64())),
         ("base_score", pa.list_(pa.float64())), ("score", pa.list_(pa.float64())), ("bucket", pa.int32()),
-        ("keys", pa.list_(pa.int64())), ("seen", pa.list_(pa.float32())), ("lower", pa.list_(pa.float32())),
+        ("keys", pa.list_(pa.int64())), ("seen", pa.list_(pa.float64())), ("lower", pa.list_(pa.float64())),
         ("after", pa.list_(pa.int32())), ("texts", pa.list_(pa.int32())),
     ])
 

@@ -95,7 +95,7 @@ def test_backoff_probabilities(docs, monkeypatch, block_words, bucket_keys):
         r = found[i]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(t), sum(w in words for w in t), total)
         assert math.isclose(r.base_score, sum(math.log10((words[w] + 1) / (total + len(words) + 1)) for w in t), rel_tol=1e-9)
-        assert math.isclose(r.score, sum(math.log10(after(v, w)) for v, w in zip(["^", *t], t)), rel_tol=1e-5)
+        assert math.isclose(r.score, sum(math.log10(after(v, w)) for v, w in zip(["^", *t], t)), rel_tol=1e-9)
 
 
 def test_irregular_counts_still_have_good_turing_discounts():
