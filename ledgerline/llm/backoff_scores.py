@@ -231,7 +231,7 @@ def _score_blocks(model: _Model, buckets: int) -> Callable:
         for row in _rows(batches):
             block = _unpack(row)
             found = [np.zeros(len(block.words), np.int64), np.zeros(len(block.pairs), np.int64)]
-            answers = {(a["kind"], a["bucket"]): a["totals"] for a in row["answers"].as_py()}
+            answers = {(a["kind"].as_py(), a["bucket"].as_py()): a["totals"].values.to_numpy() for a in row["answers"].values}
             for kind, keys in ((_WORDS, block.words), (_PAIRS, block.pairs)):
                 for bucket, at in _deal(keys, buckets):
                     found[kind][at] = answers[kind, bucket]
