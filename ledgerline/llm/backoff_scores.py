@@ -1,16 +1,17 @@
-"""Language-model scores by Katz backoff over word pairs.
+"""Language-model scores by Katz backoff over sequences of up to three words.
 
-A word's probability after another comes from how often the pair occurs in the
-training texts, discounted by smoothed Good-Turing; the mass set free goes to words never
-seen there, by their own probability, with a weight that makes all probabilities
-after a word sum to one.
+A word's probability after the two before it comes from how often the three occur together
+in the training texts, discounted by smoothed Good-Turing. The mass set free goes to words
+never seen there, by their probability after one word less, with a weight that makes all
+probabilities sum to one; and so on down to the single word.
 
 The counts grow with the corpus, so no task and no broadcast holds them. Texts
 are packed into blocks of some million words. A block asks for each distinct
-word and pair once; the questions are dealt out by hash to buckets, each of
+sequence once, shortest first; the questions are dealt out by hash to buckets, each of
 which holds one part of the count tables, and the answers go back to the
 blocks. A very frequent word is thus one question per block, never one row per
-occurrence.
+occurrence. An answer also tells whether other blocks have the sequence. If not, no
+longer one that holds it can be elsewhere either, and the block counts those by itself.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.llm.documents import field, in_fold, read_documents, stored
+from ledgerline.llm.documents import field, in_fold, read_documents, setting, stored
 
 #: Words after which a block is full, and distinct keys for each bucket of a count table.
 _BLOCK_WORDS = 1 << 20
@@ -34,7 +35,8 @@ _BUCKET_KEYS = 1 << 21
 _DISCOUNTED = 5
 #: Stand for the end of a text and for what comes before its first word.
 _END, _START = (xxhash.xxh3_64_intdigest(mark) for mark in (b" end", b" start"))
-_WORDS, _PAIRS = 0, 1
+#: Bits of an answer below the count: the block adds the sequence to its context's sums; other blocks have it too.
+_OWNED, _SHARED = 1, 2
 
 
 def discounts(kinds: np.ndarray) -> np.ndarray:
@@ -57,33 +59,68 @@ def discounts(kinds: np.ndarray) -> np.ndarray:
     return np.append(1.0, ((1 + 1 / r) ** (slope + 1) - rest) / (1 - rest))
 
 
+class Level:
+    """The distinct sequences of one length in a block."""
+
+    def __init__(self, keys: np.ndarray, where: np.ndarray, gram: np.ndarray, context: np.ndarray, shorter: np.ndarray):
+        self.keys = keys
+        #: Positions at which such a sequence ends, and the number of the sequence for every position.
+        self.where, self.gram = where, gram
+        #: Numbers, among the sequences one word shorter, of each without its last and without its first word.
+        self.context, self.shorter = context, shorter
+        self.total = self.owned = self.shared = np.empty(0)
+
+    def training_counts(self, learns: np.ndarray) -> np.ndarray:
+        return np.bincount(self.gram[self.where[learns[self.where]]], minlength=len(self.keys))
+
+
 class Block:
-    """The texts of one block: each word as a number into the block's distinct words."""
-
-    def __init__(self, words: np.ndarray, tokens: np.ndarray, lengths: np.ndarray, held_out: np.ndarray):
-        #: Hashes of the distinct words, then of end and start.
-        self.words = np.append(words, np.array([_END, _START], np.uint64))
-        self.held_out = held_out
-        ends = np.cumsum(lengths + 1) - 1
-        self.text = np.repeat(np.arange(len(lengths)), lengths + 1)
-        self.tokens = np.full(len(self.text), len(words))
-        inner = np.ones(len(self.text), bool)
-        inner[ends] = False
-        self.tokens[inner] = tokens
-        self.before = np.append(len(words) + 1, self.tokens[:-1])
-        self.before[ends[:-1] + 1] = len(words) + 1
-        pairs, self.pair = np.unique(self.before * len(self.words) + self.tokens, return_inverse=True)
-        self.first, self.second = np.divmod(pairs, len(self.words))
-        mixed = (self.words[self.first] ^ (self.words[self.first] >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
-        self.pairs = (mixed + self.words[self.second]) * np.uint64(0xBF58476D1CE4E5B9)
-
-    def training_counts(self) -> tuple[np.ndarray, np.ndarray]:
-        """How often each word and each pair occurs in the training texts of the block."""
-        learns = ~self.held_out[self.text]
-        return (
-            np.bincount(self.tokens[learns], minlength=len(self.words)),
-            np.bincount(self.pair[learns], minlength=len(self.pairs)),
-        )
+    """The texts of one block, each between a start and an end, as sequences of up to ``order`` words."""
+
+    def __init__(self, words: np.ndarray, tokens: np.ndarray, lengths: np.ndarray, held_out: np.ndarray, order: int):
+        spans = lengths + 2
+        starts = np.cumsum(spans) - spans
+        self.text = np.repeat(np.arange(len(lengths)), spans)
+        self.texts, self.learns = len(lengths), ~held_out[self.text]
+        depth = np.arange(len(self.text)) - starts[self.text]
+        gram = np.full(len(self.text), len(words))
+        gram[starts] = len(words) + 1
+        inner = depth > 0
+        inner[starts + spans - 1] = False
+        gram[inner] = tokens
+        none = np.empty(0, np.int64)
+        self.levels = [Level(np.append(words, np.array([_END, _START], np.uint64)), np.flatnonzero(depth > 0), gram, none, none)]
+        for before in range(1, order):
+            lower, where = self.levels[-1], np.flatnonzero(depth >= before)
+            size = len(lower.keys)
+            both, found = np.unique(lower.gram[where - 1] * size + lower.gram[where], return_inverse=True)
+            context, shorter = np.divmod(both, size)
+            gram = np.full(len(self.text), -1)
+            gram[where] = found
+            mixed = (lower.keys[context] ^ (lower.keys[context] >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
+            keys = (mixed + lower.keys[shorter]) * np.uint64(0xBF58476D1CE4E5B9)
+            self.levels.append(Level(keys, where, gram, context, shorter))
+
+    def asked(self, n: int) -> np.ndarray:
+        """The sequences of level ``n`` that other blocks may have too."""
+        if n == 0:
+            return np.arange(len(self.levels[0].keys))
+        level, lower = self.levels[n], self.levels[n - 1]
+        return np.flatnonzero(lower.shared[level.context] & lower.shared[level.shorter])
+
+    def take_totals(self, answers: dict[tuple[int, int], np.ndarray], levels: int, buckets: int) -> None:
+        """Sets the counts over all training texts for the first ``levels`` levels."""
+        for n, level in enumerate(self.levels[:levels]):
+            level.total = level.training_counts(self.learns)
+            level.owned, level.shared = np.ones(len(level.keys), bool), np.zeros(len(level.keys), bool)
+            asked = self.asked(n)
+            for bucket, at in _deal(level.keys[asked], buckets):
+                answer = answers[n, bucket]
+                level.total[asked[at]] = answer >> 2
+                level.owned[asked[at]] = answer & _OWNED > 0
+                level.shared[asked[at]] = answer & _SHARED > 0
+            if n == 0:
+                level.total[-1] = level.total[-2]  # as many texts start as end
 
 
 def _pack(docs: DataFrame) -> DataFrame:
@@ -120,12 +157,16 @@ def _pack(docs: DataFrame) -> DataFrame:
     return stored(docs.mapInArrow(pack, schema))
 
 
-def _unpack(row: dict) -> Block:
+def _unpack(row: dict, order: int, answered: int, buckets: int) -> Block:
     lengths = np.array(row["lengths"].as_py(), np.int64)
     size = int(lengths.sum())
     tokens = np.frombuffer(pa.decompress(row["tokens"].as_py(), size * 4, "zstd"), np.int32) if size else np.empty(0, np.int32)
     words = row["words"].values.to_numpy().view(np.uint64)
-    return Block(words, tokens, lengths, np.array(row["held_out"].as_py(), bool))
+    block = Block(words, tokens, lengths, np.array(row["held_out"].as_py(), bool), order)
+    if answered:
+        answers = {(a["level"].as_py(), a["bucket"].as_py()): a["totals"].values.to_numpy() for a in row["answers"].values}
+        block.take_totals(answers, answered, buckets)
+    return block
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -147,66 +188,85 @@ def _table(columns: dict[str, list], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) for f in schema], schema=schema)
 
 
-_ASK = "block long, kind int, bucket int, keys array<long>, counts array<int>"
+_ASK = "block long, level int, bucket int, keys array<long>, counts array<int>, alone array<long>"
+
 
+def _summary(totals: np.ndarray) -> np.ndarray:
+    """How many sequences have the counts 0 to 6 and more, and the sum of all counts."""
+    return np.append(np.bincount(np.minimum(totals, _DISCOUNTED + 2), minlength=_DISCOUNTED + 3), totals.sum()).astype(np.int64)
 
-def _ask_counts(buckets: int) -> Callable:
-    schema = pa.schema([("block", pa.int64()), ("kind", pa.int32()), ("bucket", pa.int32()), ("keys", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32()))])
+
+def _ask_counts(n: int, buckets: int) -> Callable:
+    """Questions for the counts of level ``n``. One row of each block also sums up the sequences that it alone has."""
+    schema = pa.schema([
+        ("block", pa.int64()), ("level", pa.int32()), ("bucket", pa.int32()),
+        ("keys", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32())), ("alone", pa.list_(pa.int64())),
+    ])
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            block = _unpack(row)
-            for kind, keys, counts in zip((_WORDS, _PAIRS), (block.words, block.pairs), block.training_counts()):
-                for bucket, at in _deal(keys, buckets):
-                    yield _table({
-                        "block": [row["block"].as_py()], "kind": [kind], "bucket": [bucket],
-                        "keys": [keys[at].view(np.int64)], "counts": [counts[at].astype(np.int32)],
-                    }, schema)
+            block, number = _unpack(row, n + 1, n, buckets), row["block"].as_py()
+            keys, counts, asked = block.levels[n].keys, block.levels[n].training_counts(block.learns), block.asked(n)
+            alone = _summary(np.delete(counts, asked))
+            home = number % buckets
+            for bucket, at in ({home: np.empty(0, np.int64)} | dict(_deal(keys[asked], buckets))).items():
+                yield _table({
+                    "block": [number], "level": [n], "bucket": [bucket], "keys": [keys[asked[at]].view(np.int64)],
+                    "counts": [counts[asked[at]].astype(np.int32)], "alone": [alone if bucket == home else None],
+                }, schema)
 
     return ask
 
 
-_ANSWER = "block long, kind int, bucket int, totals array<long>"
+_ANSWER = "block long, level int, bucket int, totals array<long>"
 
 
 def _answer_counts(asked: pa.Table) -> pa.Table:
-    """The total of every key, to each block that asked. One block gets a pair's total as a
-    negative number: the one that adds the pair to the sums of its first word. A row
-    without a block has how many keys have the counts 0 to 6, and the sum of all counts."""
+    """The total of every key, to each block that asked, with the bits of ``_OWNED`` (for one
+    block a key) and ``_SHARED``. A row without a block sums up the bucket."""
     keys = asked["keys"].combine_chunks()
     flat, counts = keys.flatten().to_numpy(), asked["counts"].combine_chunks().flatten().to_numpy()
-    _, first, same = np.unique(flat, return_index=True, return_inverse=True)
-    total = np.bincount(same, weights=counts).astype(np.int64)
-    answers = total[same]
-    if asked["kind"][0].as_py() == _PAIRS:
-        answers[first] *= -1
-    kinds = np.bincount(np.minimum(total, _DISCOUNTED + 2), minlength=_DISCOUNTED + 3)
+    _, first, same, blocks = np.unique(flat, return_index=True, return_inverse=True, return_counts=True)
+    total = np.bincount(same, weights=counts, minlength=len(first)).astype(np.int64)
+    answers = (total << 2 | np.where(blocks > 1, _SHARED, 0))[same]
+    answers[first] |= _OWNED
+    alone = asked["alone"].combine_chunks().flatten().to_numpy().reshape(-1, _DISCOUNTED + 4).sum(0)
     lists = pa.ListArray.from_arrays(keys.offsets, pa.array(answers))
-    summary = pa.array([np.append(kinds, total.sum())], pa.list_(pa.int64()))
+    summary = pa.array([_summary(total) + alone], pa.list_(pa.int64()))
     n = asked.num_rows
     return pa.table({
         "block": pa.chunked_array([*asked["block"].chunks, pa.array([None], pa.int64())]),
-        "kind": pa.array([asked["kind"][0].as_py()] * (n + 1), pa.int32()),
+        "level": pa.array([asked["level"][0].as_py()] * (n + 1), pa.int32()),
         "bucket": pa.array([asked["bucket"][0].as_py()] * (n + 1), pa.int32()),
         "totals": pa.chunked_array([lists, summary]),
     })
 
 
 class _Model:
-    """The sums over the whole training corpus that the formulas need."""
+    """The sums over the whole training corpus that the formulas need, from each level's summary."""
 
-    def __init__(self, words: np.ndarray, pairs: np.ndarray):
+    def __init__(self, levels: list[np.ndarray]):
+        words = levels[0]
         self.tokens, self.kinds = int(words[-1]), int(words[1:-1].sum())
-        self.word_factors, self.pair_factors = discounts(words[:-1]), discounts(pairs[:-1])
-        left = sum(r * words[r] * (1 - self.word_factors[r]) for r in range(1, _DISCOUNTED + 1))
+        self.factors = [discounts(level[:-1]) for level in levels]
+        left = sum(r * words[r] * (1 - self.factors[0][r]) for r in range(1, _DISCOUNTED + 1))
         #: Probability that stands for all words the training texts lack.
         self.unknown = (left + 1) / (self.tokens + 1)
 
-    def discounted(self, counts: np.ndarray, factors: np.ndarray) -> np.ndarray:
-        return counts * np.where(counts <= _DISCOUNTED, factors[np.minimum(counts, _DISCOUNTED)], 1.0)
+    def probabilities(self, levels: list[Level]) -> list[np.ndarray]:
+        """Each level's probabilities of the last word by the sequence's own count, 0 for longer ones never seen."""
+        found = []
+        for n, level in enumerate(levels):
+            factors = np.where(level.total <= _DISCOUNTED, self.factors[n][np.minimum(level.total, _DISCOUNTED)], 1.0)
+            before = levels[n - 1].total[level.context] if n else self.tokens
+            found.append(level.total * factors / (before + 1))
+        found[0][levels[0].total == 0] = self.unknown
+        return found
+
 
-    def word_probability(self, counts: np.ndarray) -> np.ndarray:
-        return np.where(counts > 0, self.discounted(counts, self.word_factors) / (self.tokens + 1), self.unknown)
+def _log_weight(seen: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """Backoff weight of contexts whose seen words have these probabilities in all, with the context and with one word less."""
+    return np.log10(np.maximum(1 - seen, 1e-12) / np.maximum(1 - lower, 1e-12))
 
 
 _SCORES = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
@@ -218,56 +278,61 @@ _WEIGHTS = "block long, texts array<int>, weights array<double>"
 
 
 def _score_blocks(model: _Model, buckets: int) -> Callable:
-    """Rows of two sorts: the scores of a block's texts without their backoff weights, and questions
-    for the weights (bucket is set): what each first word has used up, and which texts back off after it."""
+    """Rows of two sorts: the scores of a block's texts without the backoff weights of shared contexts, and questions
+    for these weights (bucket is set): what each context has used up, and which texts back off after it."""
     schema = pa.schema([
         ("block", pa.int64()), ("n_tokens", pa.list_(pa.int64())), ("n_known", pa.list_(pa.int64())),
         ("base_score", pa.list_(pa.float64())), ("score", pa.list_(pa.float64())), ("bucket", pa.int32()),
         ("keys", pa.list_(pa.int64())), ("seen", pa.list_(pa.float64())), ("lower", pa.list_(pa.float64())),
         ("after", pa.list_(pa.int32())), ("texts", pa.list_(pa.int32())),
     ])
+    order = len(model.factors)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            block = _unpack(row)
-            found = [np.zeros(len(block.words), np.int64), np.zeros(len(block.pairs), np.int64)]
-            answers = {(a["kind"].as_py(), a["bucket"].as_py()): a["totals"].values.to_numpy() for a in row["answers"].values}
-            for kind, keys in ((_WORDS, block.words), (_PAIRS, block.pairs)):
-                for bucket, at in _deal(keys, buckets):
-                    found[kind][at] = answers[kind, bucket]
-            words, owned = found[0], found[1] < 0
-            pairs = np.abs(found[1])
-            contexts = words.copy()
-            contexts[-1] = words[-2]  # as many texts start as end
-            lower = model.word_probability(words)
-            upper = model.discounted(pairs, model.pair_factors) / (contexts[block.first] + 1)
-            seen = pairs > 0
-            known = contexts[block.first] > 0
-            value = np.log10(np.where(seen, np.where(seen, upper, 1), lower[block.second]))
-            texts = len(block.held_out)
-            base = np.log10((words + 1) / (model.tokens + model.kinds + 1))
-            sums = [np.bincount(block.text, weights=w, minlength=texts) for w in (np.ones(len(block.text)), words[block.tokens] > 0, base[block.tokens], value[block.pair])]
+            block, number = _unpack(row, order, order, buckets), row["block"].as_py()
+            chances = model.probabilities(block.levels)
+            value, still = np.zeros(len(block.text)), np.ones(len(block.text), bool)
+            for n in range(order - 1, 0, -1):
+                level, lower = block.levels[n], block.levels[n - 1]
+                at = level.where[still[level.where]]
+                seen = level.total[level.gram[at]] > 0
+                value[at[seen]] += np.log10(chances[n][level.gram[at[seen]]])
+                still[at[seen]] = False
+                backs = at[~seen]
+                context = level.context[level.gram[backs]]
+                known = lower.total[context] > 0
+                backs, context = backs[known], context[known]
+
+                own, size = np.flatnonzero(level.owned & (level.total > 0)), len(lower.keys)
+                used = np.bincount(level.context[own], weights=chances[n][own], minlength=size)
+                below = np.bincount(level.context[own], weights=chances[n - 1][level.shorter[own]], minlength=size)
+                alone = ~lower.shared[context]
+                value[backs[alone]] += _log_weight(used, below)[context[alone]]
+
+                backs, context = backs[~alone], context[~alone]
+                backs = backs[np.argsort(context, kind="stable")]
+                times = np.bincount(context, minlength=size)
+                starts = np.cumsum(times) - times
+                asked = np.flatnonzero(lower.shared & ((used > 0) | (times > 0)))
+                for bucket, at in _deal(lower.keys[asked], buckets):
+                    at = asked[at]
+                    reach = np.repeat(starts[at] - np.cumsum(times[at]) + times[at], times[at]) + np.arange(times[at].sum())
+                    yield _table({
+                        "block": [number], "bucket": [bucket], "keys": [lower.keys[at].view(np.int64)],
+                        "seen": [used[at]], "lower": [below[at]], "after": [times[at]], "texts": [block.text[backs[reach]]],
+                        **dict.fromkeys(_SCORES, [None]),
+                    }, schema)
+            words, at = block.levels[0], block.levels[0].where
+            single = at[still[at]]
+            value[single] += np.log10(chances[0][words.gram[single]])
+            base = np.log10((words.total + 1) / (model.tokens + model.kinds + 1))[words.gram[at]]
+            sums = [np.bincount(block.text[at], weights=w, minlength=block.texts) for w in (np.ones(len(at)), words.total[words.gram[at]] > 0, base, value[at])]
             yield _table({
-                "block": [row["block"].as_py()], "n_tokens": [sums[0].astype(np.int64)], "n_known": [sums[1].astype(np.int64)],
+                "block": [number], "n_tokens": [sums[0].astype(np.int64)], "n_known": [sums[1].astype(np.int64)],
                 "base_score": [sums[2]], "score": [sums[3]],
                 **dict.fromkeys(("bucket", "keys", "seen", "lower", "after", "texts"), [None]),
             }, schema)
-            size = len(block.words)
-            used = np.bincount(block.first[owned], weights=upper[owned], minlength=size)
-            below = np.bincount(block.first[owned], weights=lower[block.second[owned]], minlength=size)
-            backs = np.flatnonzero((known & ~seen)[block.pair])
-            backs = backs[np.argsort(block.before[backs], kind="stable")]
-            times = np.bincount(block.before[backs], minlength=size)
-            starts = np.cumsum(times) - times
-            asked = np.flatnonzero((used > 0) | (times > 0))
-            for bucket, at in _deal(block.words[asked], buckets):
-                at = asked[at]
-                reach = np.repeat(starts[at] - np.cumsum(times[at]) + times[at], times[at]) + np.arange(times[at].sum())
-                yield _table({
-                    "block": [row["block"].as_py()], "bucket": [bucket], "keys": [block.words[at].view(np.int64)],
-                    "seen": [used[at]], "lower": [below[at]], "after": [times[at]], "texts": [block.text[backs[reach]]],
-                    **dict.fromkeys(_SCORES, [None]),
-                }, schema)
 
     return score
 
@@ -278,8 +343,7 @@ def _answer_weights(asked: pa.Table) -> pa.Table:
     flat = {name: values.flatten().to_numpy() for name, values in lists.items()}
     _, same = np.unique(flat["keys"], return_inverse=True)
     seen, lower = (np.bincount(same, weights=flat[name]) for name in ("seen", "lower"))
-    weight = np.log10(np.maximum(1 - seen, 1e-12) / np.maximum(1 - lower, 1e-12))
-    each = np.repeat(weight[same], flat["after"])
+    each = np.repeat(_log_weight(seen, lower)[same], flat["after"])
     block = np.repeat(np.arange(asked.num_rows), lists["texts"].value_lengths().to_numpy())
     texts, of = np.unique(block << 32 | flat["texts"], return_inverse=True)
     offsets = pa.array(np.searchsorted(texts >> 32, np.arange(asked.num_rows + 1)).astype(np.int32))
@@ -305,35 +369,43 @@ def _add_weights(schema: T.StructType) -> Callable:
     return add
 
 
-def score_texts(docs: DataFrame) -> DataFrame:
+def _with_answers(blocks: DataFrame, answers: list[DataFrame]) -> DataFrame:
+    """``blocks`` with the counts that they have been told so far."""
+    told = answers[0]
+    for more in answers[1:]:
+        told = told.unionByName(more)
+    per_block = told.where("block is not null").groupBy("block").agg(F.collect_list(F.struct("level", "bucket", "totals")).alias("answers"))
+    return blocks.join(per_block, "block")
+
+
+def score_texts(docs: DataFrame, order: int = 3) -> DataFrame:
     """``docs`` (doc_id, held_out, text), one row each: doc_id, held_out, n_tokens, n_known, train_tokens,
     base_score (single words, one added to each count) and score, both log10 of the text's probability.
 
-    Tokens are the words, A-Z lower-cased, and one end; a null text is an end alone.
+    ``order`` is the length of the longest sequences counted. Tokens are the words, A-Z
+    lower-cased, and one end; a null text is an end alone.
     Only texts that are not held out are learnt from. Words that these lack share
     one probability.
     """
-    blocks = _pack(docs)
-    words = blocks.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, x: a + x + 1))).first()[0] or 0
-    buckets = int(words // _BUCKET_KEYS) + 1
-    answers = stored(
-        blocks.mapInArrow(_ask_counts(buckets), _ASK).groupBy("kind", "bucket").applyInArrow(_answer_counts, _ANSWER)
-    )
-    sums = {_WORDS: np.zeros(_DISCOUNTED + 4, np.int64), _PAIRS: np.zeros(_DISCOUNTED + 4, np.int64)}
-    places = [F.sum(F.col("totals")[i]).alias(str(i)) for i in range(_DISCOUNTED + 4)]
-    for row in answers.where("block is null").groupBy("kind").agg(*places).collect():  # two rows
-        sums[row["kind"]] += np.array(row[1:], np.int64)
-    model = _Model(sums[_WORDS], sums[_PAIRS])
-
-    per_block = answers.where("block is not null").groupBy("block").agg(
-        F.collect_list(F.struct("kind", "bucket", "totals")).alias("answers")
-    )
-    scored = stored(blocks.join(per_block, "block").mapInArrow(_score_blocks(model, buckets), _SCORED))
-    parts = (
-        scored.where("bucket is not null").select("block", "bucket", "keys", "seen", "lower", "after", "texts")
-        .groupBy("bucket").applyInArrow(_answer_weights, _WEIGHTS)
-        .groupBy("block").agg(F.collect_list(F.struct("texts", "weights")).alias("parts"))
-    )
+    # Spark drops the shuffled rows of each stored table once it is written: the counts take more room than the texts.
+    with setting(docs.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        blocks = _pack(docs)
+        words = blocks.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, x: a + x + 1))).first()[0] or 0
+        buckets = int(words // _BUCKET_KEYS) + 1
+        answers, sums = [], []
+        places = [F.coalesce(F.sum(F.col("totals")[i]), F.lit(0)) for i in range(_DISCOUNTED + 4)]
+        for n in range(order):
+            asking = _with_answers(blocks, answers) if answers else blocks
+            asked = asking.mapInArrow(_ask_counts(n, buckets), _ASK)
+            answers.append(stored(asked.groupBy("bucket").applyInArrow(_answer_counts, _ANSWER)))
+            sums.append(np.array(answers[-1].where("block is null").agg(*places).first(), np.int64))
+        model = _Model(sums)
+        scored = stored(_with_answers(blocks, answers).mapInArrow(_score_blocks(model, buckets), _SCORED))
+        parts = stored(
+            scored.where("bucket is not null").select("block", "bucket", "keys", "seen", "lower", "after", "texts")
+            .groupBy("bucket").applyInArrow(_answer_weights, _WEIGHTS)
+        )
+    parts = parts.groupBy("block").agg(F.collect_list(F.struct("texts", "weights")).alias("parts"))
     result = T.StructType([field(docs, "doc_id")]).add("held_out", "boolean")
     for name, kind in _SCORES.items():
         result = result.add(name, kind)

@@ -2,6 +2,7 @@ import math
 import os
 import random
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
@@ -70,32 +71,41 @@ def test_backoff_probabilities(docs, monkeypatch, block_words, bucket_keys):
     frame = docs(rows).withColumn("held_out", F.coalesce(F.col("doc_id") % 5 == 2, F.lit(False)) | (F.col("doc_id") > 40))
     found = {r.doc_id: r for r in backoff_scores.score_texts(frame.select("doc_id", "held_out", "text")).collect()}
 
-    tokens = {i: [*(t or "").lower().split(), ""] for i, t in rows}
+    tokens = {i: ["^", *(t or "").lower().split(), ""] for i, t in rows}
     learnt = [tokens[i] for i in tokens if not (i % 5 == 2 or i > 40)]
-    words, pairs = Counter(w for t in learnt for w in t), Counter(p for t in learnt for p in zip(["^", *t], t))
-    kinds = lambda counts: np.bincount([min(c, 7) for c in counts.values()], minlength=8)
-    of_words, of_pairs = backoff_scores.discounts(kinds(words)), backoff_scores.discounts(kinds(pairs))
-    off = lambda c, factors: c * (factors[c] if c <= 5 else 1)
-    total, before = sum(words.values()), words | {"^": len(learnt)}
-    unknown = 1 - sum(off(c, of_words) for c in words.values()) / (total + 1)
-    single = lambda w: off(words[w], of_words) / (total + 1) if w in words else unknown
-
-    def after(v, w):
-        if v not in before:
-            return single(w)
-        if (v, w) in pairs:
-            return off(pairs[v, w], of_pairs) / (before[v] + 1)
-        seen = [x for x in words if (v, x) in pairs]
-        left = 1 - sum(off(pairs[v, x], of_pairs) for x in seen) / (before[v] + 1)
-        return left / (1 - sum(map(single, seen))) * single(w)
-
-    for v in before:
-        assert abs(sum(after(v, w) for w in [*words, "unknown"]) - 1) < 1e-9
+    counts = [Counter(tuple(t[i : i + n]) for t in learnt for i in range(n == 1, len(t) - n + 1)) for n in (1, 2, 3)]
+    factors = [backoff_scores.discounts(np.bincount([min(c, 7) for c in level.values()], minlength=8)) for level in counts]
+    words, total = [w for w, in counts[0]], sum(counts[0].values())
+    before = counts[0] + counts[1] + Counter({("^",): len(learnt)})
+
+    def discounted(gram):
+        c = counts[len(gram) - 1][gram]
+        return c * (factors[len(gram) - 1][c] if c <= 5 else 1) / ((before[gram[:-1]] if gram[:-1] else total) + 1)
+
+    unknown = 1 - sum(discounted((w,)) for w in words)
+
+    @cache
+    def probability(context, word):
+        gram = (*context, word)
+        if counts[len(context)][gram]:
+            return discounted(gram)
+        if not context:
+            return unknown
+        if not before[context]:
+            return probability(context[1:], word)
+        seen = [w for w in words if counts[len(context)][*context, w]]
+        left = 1 - sum(discounted((*context, w)) for w in seen)
+        return left / (1 - sum(probability(context[1:], w) for w in seen)) * probability(context[1:], word)
+
+    for context in before:
+        if "" not in context:
+            assert abs(sum(probability(context, w) for w in [*words, "unknown"]) - 1) < 1e-9
     for i, t in tokens.items():
         r = found[i]
-        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(t), sum(w in words for w in t), total)
-        assert math.isclose(r.base_score, sum(math.log10((words[w] + 1) / (total + len(words) + 1)) for w in t), rel_tol=1e-9)
-        assert math.isclose(r.score, sum(math.log10(after(v, w)) for v, w in zip(["^", *t], t)), rel_tol=1e-9)
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(t) - 1, sum(w in words for w in t[1:]), total)
+        assert math.isclose(r.base_score, sum(math.log10((counts[0][w,] + 1) / (total + len(words) + 1)) for w in t[1:]), rel_tol=1e-9)
+        exact = sum(math.log10(probability(tuple(t[max(0, n - 2) : n]), t[n])) for n in range(1, len(t)))
+        assert math.isclose(r.score, exact, rel_tol=1e-9)
 
 
 def test_irregular_counts_still_have_good_turing_discounts():
