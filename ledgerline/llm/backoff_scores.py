@@ -59,6 +59,31 @@ def discounts(kinds: np.ndarray) -> np.ndarray:
     return np.append(1.0, ((1 + 1 / r) ** (slope + 1) - rest) / (1 - rest))
 
 
+def _squeeze(values: np.ndarray) -> bytes:
+    """``values`` in few bytes: their lowest bytes first, then the next ones, which are mostly zero."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _expand(data: bytes, kind: type) -> np.ndarray:
+    count, width = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data[8:], count * width, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, count).T).view(kind).ravel()
+
+
+def _short_keys(keys: np.ndarray) -> bytes:
+    """The lower 48 bits of each key: a bucket holds some million keys that agree in the upper ones."""
+    return keys.view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _read_keys(rows: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all rows, and where each row's begin and the last end."""
+    data = [np.frombuffer(row.as_buffer(), np.uint8) for row in rows]
+    keys = np.zeros((sum(map(len, data)) // 6, 8), np.uint8)
+    keys[:, :6] = np.concatenate(data).reshape(-1, 6)
+    return keys.view(np.uint64).ravel(), np.cumsum([0, *(len(d) // 6 for d in data)])
+
+
 class Level:
     """The distinct sequences of one length in a block."""
 
@@ -80,26 +105,26 @@ class Block:
     def __init__(self, words: np.ndarray, tokens: np.ndarray, lengths: np.ndarray, held_out: np.ndarray, order: int):
         spans = lengths + 2
         starts = np.cumsum(spans) - spans
-        self.text = np.repeat(np.arange(len(lengths)), spans)
+        self.text = np.repeat(np.arange(len(lengths), dtype=np.int32), spans)
         self.texts, self.learns = len(lengths), ~held_out[self.text]
         depth = np.arange(len(self.text)) - starts[self.text]
-        gram = np.full(len(self.text), len(words))
+        gram = np.full(len(self.text), len(words), np.int32)
         gram[starts] = len(words) + 1
         inner = depth > 0
         inner[starts + spans - 1] = False
         gram[inner] = tokens
         none = np.empty(0, np.int64)
-        self.levels = [Level(np.append(words, np.array([_END, _START], np.uint64)), np.flatnonzero(depth > 0), gram, none, none)]
+        self.levels = [Level(np.append(words, np.array([_END, _START], np.uint64)), np.flatnonzero(depth > 0).astype(np.int32), gram, none, none)]
         for before in range(1, order):
-            lower, where = self.levels[-1], np.flatnonzero(depth >= before)
+            lower, where = self.levels[-1], np.flatnonzero(depth >= before).astype(np.int32)
             size = len(lower.keys)
-            both, found = np.unique(lower.gram[where - 1] * size + lower.gram[where], return_inverse=True)
+            both, found = np.unique(lower.gram[where - 1].astype(np.int64) * size + lower.gram[where], return_inverse=True)
             context, shorter = np.divmod(both, size)
-            gram = np.full(len(self.text), -1)
+            gram = np.full(len(self.text), -1, np.int32)
             gram[where] = found
             mixed = (lower.keys[context] ^ (lower.keys[context] >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
             keys = (mixed + lower.keys[shorter]) * np.uint64(0xBF58476D1CE4E5B9)
-            self.levels.append(Level(keys, where, gram, context, shorter))
+            self.levels.append(Level(keys, where, gram, context.astype(np.int32), shorter.astype(np.int32)))
 
     def asked(self, n: int) -> np.ndarray:
         """The sequences of level ``n`` that other blocks may have too."""
@@ -129,7 +154,7 @@ def _pack(docs: DataFrame) -> DataFrame:
     def block(number: int, rows: list[tuple], words: dict[bytes, int], tokens: list[np.ndarray]) -> pa.RecordBatch:
         ids, held, lengths = zip(*rows)
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-        packed = pa.compress(np.concatenate(tokens).tobytes(), "zstd", asbytes=True)
+        packed = _squeeze(np.concatenate(tokens))
         columns = [pa.array([number]), pa.array([ids], schema_ids), pa.array([held]), pa.array([lengths], pa.list_(pa.int32()))]
         return pa.RecordBatch.from_arrays([*columns, pa.array([hashes.view(np.int64)]), pa.array([packed])], schema.names)
 
@@ -159,16 +184,25 @@ def _pack(docs: DataFrame) -> DataFrame:
 
 def _unpack(row: dict, order: int, answered: int, buckets: int) -> Block:
     lengths = np.array(row["lengths"].as_py(), np.int64)
-    size = int(lengths.sum())
-    tokens = np.frombuffer(pa.decompress(row["tokens"].as_py(), size * 4, "zstd"), np.int32) if size else np.empty(0, np.int32)
+    tokens = _expand(row["tokens"].as_py(), np.int32)
     words = row["words"].values.to_numpy().view(np.uint64)
     block = Block(words, tokens, lengths, np.array(row["held_out"].as_py(), bool), order)
     if answered:
-        answers = {(a["level"].as_py(), a["bucket"].as_py()): a["totals"].values.to_numpy() for a in row["answers"].values}
+        answers = {(a["level"].as_py(), a["bucket"].as_py()): _expand(a["totals"].as_py(), np.int64) for a in row["answers"].values}
         block.take_totals(answers, answered, buckets)
     return block
 
 
+def _each(work: Callable[[dict], Iterator[pa.RecordBatch]]) -> Callable:
+    """``work`` for one row after the other: what one block takes is free again before the next."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            yield from work(row)
+
+    return apply
+
+
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for i in range(batch.num_rows):
@@ -177,7 +211,7 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 def _deal(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each bucket and the positions of its keys; the same for the same keys."""
-    bucket = (keys >> np.uint64(20)) % np.uint64(buckets)
+    bucket = (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
     order = np.argsort(bucket, kind="stable")
     found, starts = np.unique(bucket[order], return_index=True)
     for b, start, end in zip(found.tolist(), starts, [*starts[1:], len(order)]):
@@ -188,7 +222,7 @@ def _table(columns: dict[str, list], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) for f in schema], schema=schema)
 
 
-_ASK = "block long, level int, bucket int, keys array<long>, counts array<int>, alone array<long>"
+_ASK = "block long, level int, bucket int, keys binary, counts binary, alone array<long>"
 
 
 def _summary(totals: np.ndarray) -> np.ndarray:
@@ -200,45 +234,44 @@ def _ask_counts(n: int, buckets: int) -> Callable:
     """Questions for the counts of level ``n``. One row of each block also sums up the sequences that it alone has."""
     schema = pa.schema([
         ("block", pa.int64()), ("level", pa.int32()), ("bucket", pa.int32()),
-        ("keys", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32())), ("alone", pa.list_(pa.int64())),
+        ("keys", pa.binary()), ("counts", pa.binary()), ("alone", pa.list_(pa.int64())),
     ])
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            block, number = _unpack(row, n + 1, n, buckets), row["block"].as_py()
-            keys, counts, asked = block.levels[n].keys, block.levels[n].training_counts(block.learns), block.asked(n)
-            alone = _summary(np.delete(counts, asked))
-            home = number % buckets
-            for bucket, at in ({home: np.empty(0, np.int64)} | dict(_deal(keys[asked], buckets))).items():
-                yield _table({
-                    "block": [number], "level": [n], "bucket": [bucket], "keys": [keys[asked[at]].view(np.int64)],
-                    "counts": [counts[asked[at]].astype(np.int32)], "alone": [alone if bucket == home else None],
-                }, schema)
+    def ask(row: dict) -> Iterator[pa.RecordBatch]:
+        block, number = _unpack(row, n + 1, n, buckets), row["block"].as_py()
+        keys, counts, asked = block.levels[n].keys, block.levels[n].training_counts(block.learns), block.asked(n)
+        alone = _summary(np.delete(counts, asked))
+        home = number % buckets
+        for bucket, at in ({home: np.empty(0, np.int64)} | dict(_deal(keys[asked], buckets))).items():
+            yield _table({
+                "block": [number], "level": [n], "bucket": [bucket], "keys": [_short_keys(keys[asked[at]])],
+                "counts": [_squeeze(counts[asked[at]].astype(np.int32))], "alone": [alone if bucket == home else None],
+            }, schema)
 
-    return ask
+    return _each(ask)
 
 
-_ANSWER = "block long, level int, bucket int, totals array<long>"
+_ANSWER = "block long, level int, bucket int, totals binary, summary array<long>"
 
 
 def _answer_counts(asked: pa.Table) -> pa.Table:
     """The total of every key, to each block that asked, with the bits of ``_OWNED`` (for one
     block a key) and ``_SHARED``. A row without a block sums up the bucket."""
-    keys = asked["keys"].combine_chunks()
-    flat, counts = keys.flatten().to_numpy(), asked["counts"].combine_chunks().flatten().to_numpy()
-    _, first, same, blocks = np.unique(flat, return_index=True, return_inverse=True, return_counts=True)
+    keys, starts = _read_keys(asked["keys"])
+    counts = np.concatenate([_expand(row.as_py(), np.int32) for row in asked["counts"]])
+    _, first, same, blocks = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
     total = np.bincount(same, weights=counts, minlength=len(first)).astype(np.int64)
     answers = (total << 2 | np.where(blocks > 1, _SHARED, 0))[same]
     answers[first] |= _OWNED
     alone = asked["alone"].combine_chunks().flatten().to_numpy().reshape(-1, _DISCOUNTED + 4).sum(0)
-    lists = pa.ListArray.from_arrays(keys.offsets, pa.array(answers))
-    summary = pa.array([_summary(total) + alone], pa.list_(pa.int64()))
+    totals = [_squeeze(answers[a:b]) for a, b in zip(starts, starts[1:])]
     n = asked.num_rows
     return pa.table({
         "block": pa.chunked_array([*asked["block"].chunks, pa.array([None], pa.int64())]),
         "level": pa.array([asked["level"][0].as_py()] * (n + 1), pa.int32()),
         "bucket": pa.array([asked["bucket"][0].as_py()] * (n + 1), pa.int32()),
-        "totals": pa.chunked_array([lists, summary]),
+        "totals": pa.array([*totals, None], pa.binary()),
+        "summary": pa.array([*[None] * n, _summary(total) + alone], pa.list_(pa.int64())),
     })
 
 
@@ -272,7 +305,7 @@ def _log_weight(seen: np.ndarray, lower: np.ndarray) -> np.ndarray:
 _SCORES = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
 _SCORED = (
     "block long, n_tokens array<long>, n_known array<long>, base_score array<double>, score array<double>, bucket int, "
-    "keys array<long>, seen array<double>, lower array<double>, after array<int>, texts array<int>"
+    "keys binary, seen binary, lower binary, after binary, texts binary"
 )
 _WEIGHTS = "block long, texts array<int>, weights array<double>"
 
@@ -283,68 +316,68 @@ def _score_blocks(model: _Model, buckets: int) -> Callable:
     schema = pa.schema([
         ("block", pa.int64()), ("n_tokens", pa.list_(pa.int64())), ("n_known", pa.list_(pa.int64())),
         ("base_score", pa.list_(pa.float64())), ("score", pa.list_(pa.float64())), ("bucket", pa.int32()),
-        ("keys", pa.list_(pa.int64())), ("seen", pa.list_(pa.float64())), ("lower", pa.list_(pa.float64())),
-        ("after", pa.list_(pa.int32())), ("texts", pa.list_(pa.int32())),
+        *((name, pa.binary()) for name in ("keys", "seen", "lower", "after", "texts")),
     ])
     order = len(model.factors)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            block, number = _unpack(row, order, order, buckets), row["block"].as_py()
-            chances = model.probabilities(block.levels)
-            value, still = np.zeros(len(block.text)), np.ones(len(block.text), bool)
-            for n in range(order - 1, 0, -1):
-                level, lower = block.levels[n], block.levels[n - 1]
-                at = level.where[still[level.where]]
-                seen = level.total[level.gram[at]] > 0
-                value[at[seen]] += np.log10(chances[n][level.gram[at[seen]]])
-                still[at[seen]] = False
-                backs = at[~seen]
-                context = level.context[level.gram[backs]]
-                known = lower.total[context] > 0
-                backs, context = backs[known], context[known]
-
-                own, size = np.flatnonzero(level.owned & (level.total > 0)), len(lower.keys)
-                used = np.bincount(level.context[own], weights=chances[n][own], minlength=size)
-                below = np.bincount(level.context[own], weights=chances[n - 1][level.shorter[own]], minlength=size)
-                alone = ~lower.shared[context]
-                value[backs[alone]] += _log_weight(used, below)[context[alone]]
-
-                backs, context = backs[~alone], context[~alone]
-                backs = backs[np.argsort(context, kind="stable")]
-                times = np.bincount(context, minlength=size)
-                starts = np.cumsum(times) - times
-                asked = np.flatnonzero(lower.shared & ((used > 0) | (times > 0)))
-                for bucket, at in _deal(lower.keys[asked], buckets):
-                    at = asked[at]
-                    reach = np.repeat(starts[at] - np.cumsum(times[at]) + times[at], times[at]) + np.arange(times[at].sum())
-                    yield _table({
-                        "block": [number], "bucket": [bucket], "keys": [lower.keys[at].view(np.int64)],
-                        "seen": [used[at]], "lower": [below[at]], "after": [times[at]], "texts": [block.text[backs[reach]]],
-                        **dict.fromkeys(_SCORES, [None]),
-                    }, schema)
-            words, at = block.levels[0], block.levels[0].where
-            single = at[still[at]]
-            value[single] += np.log10(chances[0][words.gram[single]])
-            base = np.log10((words.total + 1) / (model.tokens + model.kinds + 1))[words.gram[at]]
-            sums = [np.bincount(block.text[at], weights=w, minlength=block.texts) for w in (np.ones(len(at)), words.total[words.gram[at]] > 0, base, value[at])]
-            yield _table({
-                "block": [number], "n_tokens": [sums[0].astype(np.int64)], "n_known": [sums[1].astype(np.int64)],
-                "base_score": [sums[2]], "score": [sums[3]],
-                **dict.fromkeys(("bucket", "keys", "seen", "lower", "after", "texts"), [None]),
-            }, schema)
+    def score(row: dict) -> Iterator[pa.RecordBatch]:
+        block, number = _unpack(row, order, order, buckets), row["block"].as_py()
+        chances = model.probabilities(block.levels)
+        value, still = np.zeros(len(block.text)), np.ones(len(block.text), bool)
+        for n in range(order - 1, 0, -1):
+            level, lower = block.levels[n], block.levels[n - 1]
+            at = level.where[still[level.where]]
+            seen = level.total[level.gram[at]] > 0
+            value[at[seen]] += np.log10(chances[n][level.gram[at[seen]]])
+            still[at[seen]] = False
+            backs = at[~seen]
+            context = level.context[level.gram[backs]]
+            known = lower.total[context] > 0
+            backs, context = backs[known], context[known]
+
+            own, size = np.flatnonzero(level.owned & (level.total > 0)), len(lower.keys)
+            used = np.bincount(level.context[own], weights=chances[n][own], minlength=size)
+            below = np.bincount(level.context[own], weights=chances[n - 1][level.shorter[own]], minlength=size)
+            alone = ~lower.shared[context]
+            value[backs[alone]] += _log_weight(used, below)[context[alone]]
+
+            backs, context = backs[~alone], context[~alone]
+            backs = backs[np.argsort(context, kind="stable")]
+            times = np.bincount(context, minlength=size)
+            starts = np.cumsum(times) - times
+            asked = np.flatnonzero(lower.shared & ((used > 0) | (times > 0)))
+            for bucket, at in _deal(lower.keys[asked], buckets):
+                at = asked[at]
+                reach = np.repeat(starts[at] - np.cumsum(times[at]) + times[at], times[at]) + np.arange(times[at].sum())
+                yield _table({
+                    "block": [number], "bucket": [bucket], "keys": [_short_keys(lower.keys[at])],
+                    "seen": [_squeeze(used[at])], "lower": [_squeeze(below[at])],
+                    "after": [_squeeze(times[at].astype(np.int32))], "texts": [_squeeze(block.text[backs[reach]])],
+                    **dict.fromkeys(_SCORES, [None]),
+                }, schema)
+        words, at = block.levels[0], block.levels[0].where
+        single = at[still[at]]
+        value[single] += np.log10(chances[0][words.gram[single]])
+        base = np.log10((words.total + 1) / (model.tokens + model.kinds + 1))[words.gram[at]]
+        sums = [np.bincount(block.text[at], weights=w, minlength=block.texts) for w in (np.ones(len(at)), words.total[words.gram[at]] > 0, base, value[at])]
+        yield _table({
+            "block": [number], "n_tokens": [sums[0].astype(np.int64)], "n_known": [sums[1].astype(np.int64)],
+            "base_score": [sums[2]], "score": [sums[3]],
+            **dict.fromkeys(("bucket", "keys", "seen", "lower", "after", "texts"), [None]),
+        }, schema)
 
-    return score
+    return _each(score)
 
 
 def _answer_weights(asked: pa.Table) -> pa.Table:
     """Sum of the logarithms of the backoff weights that each text of each block needs."""
-    lists = {name: asked[name].combine_chunks() for name in ("keys", "seen", "lower", "after", "texts")}
-    flat = {name: values.flatten().to_numpy() for name, values in lists.items()}
-    _, same = np.unique(flat["keys"], return_inverse=True)
+    kinds = {"seen": np.float64, "lower": np.float64, "after": np.int32, "texts": np.int32}
+    rows = {name: [_expand(row.as_py(), kind) for row in asked[name]] for name, kind in kinds.items()}
+    flat = {name: np.concatenate(values) for name, values in rows.items()}
+    _, same = np.unique(_read_keys(asked["keys"])[0], return_inverse=True)
     seen, lower = (np.bincount(same, weights=flat[name]) for name in ("seen", "lower"))
     each = np.repeat(_log_weight(seen, lower)[same], flat["after"])
-    block = np.repeat(np.arange(asked.num_rows), lists["texts"].value_lengths().to_numpy())
+    block = np.repeat(np.arange(asked.num_rows), [len(texts) for texts in rows["texts"]])
     texts, of = np.unique(block << 32 | flat["texts"], return_inverse=True)
     offsets = pa.array(np.searchsorted(texts >> 32, np.arange(asked.num_rows + 1)).astype(np.int32))
     sums = np.bincount(of, weights=each, minlength=len(texts)).astype(np.float64)
@@ -393,7 +426,7 @@ def score_texts(docs: DataFrame, order: int = 3) -> DataFrame:
         words = blocks.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, x: a + x + 1))).first()[0] or 0
         buckets = int(words // _BUCKET_KEYS) + 1
         answers, sums = [], []
-        places = [F.coalesce(F.sum(F.col("totals")[i]), F.lit(0)) for i in range(_DISCOUNTED + 4)]
+        places = [F.coalesce(F.sum(F.col("summary")[i]), F.lit(0)) for i in range(_DISCOUNTED + 4)]
         for n in range(order):
             asking = _with_answers(blocks, answers) if answers else blocks
             asked = asking.mapInArrow(_ask_counts(n, buckets), _ASK)
