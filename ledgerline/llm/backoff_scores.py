@@ -17,6 +17,7 @@ longer one that holds it can be elsewhere either, and the block counts those by
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +36,11 @@ _BUCKET_KEYS = 1 << 21
 _DISCOUNTED = 5
 #: Stand for the end of a text and for what comes before its first word.
 _END, _START = (xxhash.xxh3_64_intdigest(mark) for mark in (b" end", b" start"))
-#: Bits of an answer below the count: the block adds the sequence to its context's sums; other blocks have it too.
-_OWNED, _SHARED = 1, 2
+#: Bits of an answer below the count: the block adds the sequence to its context's sums; other blocks
+#: have it too; a held-out text has it. Texts learnt from never back off, since all their sequences are known.
+_OWNED, _SHARED, _HELD_OUT = 1, 2, 4
+#: Parts in which blocks are scored, so that only one part at a time is shuffled beside its counts.
+_PARTS = 4
 
 
 def discounts(kinds: np.ndarray) -> np.ndarray:
@@ -93,10 +97,11 @@ class Level:
         self.where, self.gram = where, gram
         #: Numbers, among the sequences one word shorter, of each without its last and without its first word.
         self.context, self.shorter = context, shorter
-        self.total = self.owned = self.shared = np.empty(0)
+        self.total = self.owned = self.shared = self.held_out = np.empty(0)
 
-    def training_counts(self, learns: np.ndarray) -> np.ndarray:
-        return np.bincount(self.gram[self.where[learns[self.where]]], minlength=len(self.keys))
+    def counts(self, among: np.ndarray) -> np.ndarray:
+        """How often each sequence ends at one of the positions that ``among`` marks."""
+        return np.bincount(self.gram[self.where[among[self.where]]], minlength=len(self.keys))
 
 
 class Block:
@@ -136,16 +141,18 @@ class Block:
     def take_totals(self, answers: dict[tuple[int, int], np.ndarray], levels: int, buckets: int) -> None:
         """Sets the counts over all training texts for the first ``levels`` levels."""
         for n, level in enumerate(self.levels[:levels]):
-            level.total = level.training_counts(self.learns)
+            level.total = level.counts(self.learns)
             level.owned, level.shared = np.ones(len(level.keys), bool), np.zeros(len(level.keys), bool)
+            level.held_out = np.zeros(len(level.keys), bool)
             asked = self.asked(n)
             for bucket, at in _deal(level.keys[asked], buckets):
                 answer = answers[n, bucket]
-                level.total[asked[at]] = answer >> 2
+                level.total[asked[at]] = answer >> 3
                 level.owned[asked[at]] = answer & _OWNED > 0
                 level.shared[asked[at]] = answer & _SHARED > 0
+                level.held_out[asked[at]] = answer & _HELD_OUT > 0
             if n == 0:
-                level.total[-1] = level.total[-2]  # as many texts start as end
+                level.total[-1], level.held_out[-1] = level.total[-2], level.held_out[-2]  # every text that ends has started
 
 
 def _pack(docs: DataFrame) -> DataFrame:
@@ -239,13 +246,14 @@ def _ask_counts(n: int, buckets: int) -> Callable:
 
     def ask(row: dict) -> Iterator[pa.RecordBatch]:
         block, number = _unpack(row, n + 1, n, buckets), row["block"].as_py()
-        keys, counts, asked = block.levels[n].keys, block.levels[n].training_counts(block.learns), block.asked(n)
+        keys, counts, asked = block.levels[n].keys, block.levels[n].counts(block.learns), block.asked(n)
+        held_out = block.levels[n].counts(~block.learns) > 0
         alone = _summary(np.delete(counts, asked))
         home = number % buckets
         for bucket, at in ({home: np.empty(0, np.int64)} | dict(_deal(keys[asked], buckets))).items():
             yield _table({
                 "block": [number], "level": [n], "bucket": [bucket], "keys": [_short_keys(keys[asked[at]])],
-                "counts": [_squeeze(counts[asked[at]].astype(np.int32))], "alone": [alone if bucket == home else None],
+                "counts": [_squeeze((counts << 1 | held_out)[asked[at]].astype(np.int32))], "alone": [alone if bucket == home else None],
             }, schema)
 
     return _each(ask)
@@ -260,8 +268,9 @@ def _answer_counts(asked: pa.Table) -> pa.Table:
     keys, starts = _read_keys(asked["keys"])
     counts = np.concatenate([_expand(row.as_py(), np.int32) for row in asked["counts"]])
     _, first, same, blocks = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
-    total = np.bincount(same, weights=counts, minlength=len(first)).astype(np.int64)
-    answers = (total << 2 | np.where(blocks > 1, _SHARED, 0))[same]
+    total = np.bincount(same, weights=counts >> 1, minlength=len(first)).astype(np.int64)
+    held_out = np.bincount(same, weights=counts & 1, minlength=len(first)) > 0
+    answers = (total << 3 | np.where(blocks > 1, _SHARED, 0) | np.where(held_out, _HELD_OUT, 0))[same]
     answers[first] |= _OWNED
     alone = asked["alone"].combine_chunks().flatten().to_numpy().reshape(-1, _DISCOUNTED + 4).sum(0)
     totals = [_squeeze(answers[a:b]) for a, b in zip(starts, starts[1:])]
@@ -345,7 +354,7 @@ def _score_blocks(model: _Model, buckets: int) -> Callable:
             backs = backs[np.argsort(context, kind="stable")]
             times = np.bincount(context, minlength=size)
             starts = np.cumsum(times) - times
-            asked = np.flatnonzero(lower.shared & ((used > 0) | (times > 0)))
+            asked = np.flatnonzero(lower.shared & lower.held_out & ((used > 0) | (times > 0)))
             for bucket, at in _deal(lower.keys[asked], buckets):
                 at = asked[at]
                 reach = np.repeat(starts[at] - np.cumsum(times[at]) + times[at], times[at]) + np.arange(times[at].sum())
@@ -433,7 +442,11 @@ def score_texts(docs: DataFrame, order: int = 3) -> DataFrame:
             answers.append(stored(asked.groupBy("bucket").applyInArrow(_answer_counts, _ANSWER)))
             sums.append(np.array(answers[-1].where("block is null").agg(*places).first(), np.int64))
         model = _Model(sums)
-        scored = stored(_with_answers(blocks, answers).mapInArrow(_score_blocks(model, buckets), _SCORED))
+        part = F.pmod(F.hash("block"), F.lit(_PARTS))
+        scored = reduce(DataFrame.unionByName, [
+            stored(_with_answers(blocks.where(part == i), answers).mapInArrow(_score_blocks(model, buckets), _SCORED))
+            for i in range(_PARTS)
+        ])
         parts = stored(
             scored.where("bucket is not null").select("block", "bucket", "keys", "seen", "lower", "after", "texts")
             .groupBy("bucket").applyInArrow(_answer_weights, _WEIGHTS)
