@@ -116,7 +116,8 @@ def export_details_per_region(t: Tables, target: str, start=DEFAULT_START, end=D
     without rows has no file.
     """
     shared_folder(t.spark)
-    rows = detail_rows(t, t.regions, start, end).select("region_name", "order_id", "line_no", *DETAIL_COLUMNS).checkpoint(eager=True)
+    in_range = closed_range("ordered_at", as_date(start), as_date(end))
+    rows = detail_rows(t, t.regions, in_range).select("region_name", "order_id", "line_no", *DETAIL_COLUMNS).checkpoint(eager=True)
     line = join_fields(
         [
             csv_quote(timestamp_text(c), False) if c == "ordered_at" else csv_quote(c, False)
