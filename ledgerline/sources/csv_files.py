@@ -17,18 +17,23 @@ Reading is parallel even where quoted fields hold line breaks
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.functions.text import BOM, csv_values
 from ledgerline.operators.ordering import number_rows
 from ledgerline.session import shared_folder
 
 
-def ordered_lines(body: DataFrame, line: Column, order_by: list[Column], header: str | None) -> DataFrame:
-    """(line_no, value): the header (if any) then each body row's ``line``,
-    numbered in ``order_by`` order and physically in that order, partition by
-    partition, so writing the parts in name order writes the file in order."""
+def _keyed_lines(
+    body: DataFrame, line: Column, order_by: list[Column], header: str | None
+) -> tuple[DataFrame, list[Column]]:
+    """The header (if any) and each body row's ``line`` as ``value``, and the keys that sort them."""
     spark = body.sparkSession
     keyed = body.select(F.lit(1).alias("_head"), *[c.alias(f"_k{i}") for i, c in enumerate(order_by)], line.alias("value"))
     if header is not None:
@@ -38,13 +43,26 @@ def ordered_lines(body: DataFrame, line: Column, order_by: list[Column], header:
             "value",
         )
         keyed = head.unionByName(keyed)
-    keys = [F.col("_head")] + [F.col(f"_k{i}").asc_nulls_last() for i in range(len(order_by))]
-    numbered = number_rows(keyed, keys, "line_no")
-    return numbered.select("line_no", "value")
+    return keyed, [F.col("_head")] + [F.col(f"_k{i}").asc_nulls_last() for i in range(len(order_by))]
+
+
+def ordered_lines(body: DataFrame, line: Column, order_by: list[Column], header: str | None) -> DataFrame:
+    """(line_no, value): the header (if any) then each body row's ``line``,
+    numbered in ``order_by`` order and physically in that order, partition by
+    partition, so writing the parts in name order writes the file in order."""
+    keyed, keys = _keyed_lines(body, line, order_by, header)
+    return number_rows(keyed, keys, "line_no").select("line_no", "value")
+
+
+def sorted_lines(body: DataFrame, line: Column, order_by: list[Column], header: str | None) -> DataFrame:
+    """The lines of :func:`ordered_lines` without their numbers, for :func:`write_parts`:
+    they are not stored on the way."""
+    keyed, keys = _keyed_lines(body, line, order_by, header)
+    return keyed.orderBy(*keys).select("value")
 
 
 def write_parts(lines: DataFrame, folder: str) -> None:
-    """Write ordered (line_no, value) lines as LF-terminated UTF-8 text parts,
+    """Write ordered lines (column ``value``) as LF-terminated UTF-8 text parts,
     replacing the folder."""
     lines.select("value").write.mode("overwrite").option("lineSep", "\n").text(folder)
 
@@ -139,30 +157,56 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     shared_folder(spark)
     quotes = F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))
     # Stored once: a second reading could split the file elsewhere.
-    lines = _text_lines(spark, path).select("at", "at.*", "line", quotes.alias("quotes")).checkpoint(eager=True)
+    lines = _text_lines(spark, path).select("at", "line", quotes.alias("quotes")).checkpoint(eager=True)
     # One row per split of the file: few, and small.
-    splits = lines.groupBy(*_SPLIT).agg(F.sum("quotes").alias("quotes"))
+    splits = lines.groupBy(*[F.col(f"at.{c}").alias(c) for c in _SPLIT]).agg(F.sum("quotes").alias("quotes"))
     if (splits.agg(F.sum("quotes")).first()[0] or 0) % 2:
         raise ValueError(f"{path} ends inside a quoted field")
-    earlier_splits = Window.orderBy(*_SPLIT).rowsBetween(Window.unboundedPreceding, -1)
-    before = splits.select(*_SPLIT, F.coalesce(F.sum("quotes").over(earlier_splits), F.lit(0)).alias("before"))
-
-    so_far = Window.partitionBy(*_SPLIT).orderBy("row").rowsBetween(Window.unboundedPreceding, 0)
-    open_quotes = F.col("before") + F.sum("quotes").over(so_far) - F.col("quotes")
-    marked = lines.join(F.broadcast(before), _SPLIT).withColumn("starts", open_quotes % 2 == 0)
-    whole = F.col("starts") & (F.col("quotes") % 2 == 0)
-    several = marked.where(~whole).checkpoint(eager=True)
-
-    start = F.when(F.col("starts"), F.col("at"))
-    last = several.groupBy(*_SPLIT).agg(F.max(start).alias("last"))
-    carried = last.select(*_SPLIT, F.max("last").over(earlier_splits).alias("carried"))
+    in_order = Window.orderBy(*_SPLIT)
+    earlier_splits = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    before = splits.select(
+        F.struct(*_SPLIT).alias("in"),
+        F.row_number().over(in_order).cast("long").alias("split_no"),
+        F.coalesce(F.sum("quotes").over(earlier_splits), F.lit(0)).cast("long").alias("before"),
+    )
+
+    def marked(columns: list[str]) -> DataFrame:
+        """``columns`` and ``first_row``: the row of the same split where the line's record starts, -1 if it is in an
+        earlier split. A task holds whole splits in order, so it counts along without a shuffle."""
+        rows = lines.select(*columns, F.struct(*[f"at.{c}" for c in _SPLIT]).alias("in")).join(F.broadcast(before), "in")
+        rows = rows.select(*columns, F.col("at.row").alias("row"), "split_no", "before", F.col("quotes").cast("long").alias("n"))
+        return rows.mapInArrow(_record_starts, T.StructType([*rows.schema, T.StructField("first_row", T.LongType())]))
+
+    last = marked(["at", "quotes"]).groupBy("split_no").agg(F.max("first_row").alias("row")).where("row >= 0")
+    last = before.join(last, "split_no", "left").select("split_no", F.when(F.col("row") >= 0, F.struct("in.*", "row")).alias("last"))
+    carried = last.select("split_no", F.max("last").over(Window.orderBy("split_no").rowsBetween(Window.unboundedPreceding, -1)).alias("carried"))
+
+    records = marked(["at", "line", "quotes"])
+    whole = (F.col("first_row") == F.col("row")) & (F.col("quotes") % 2 == 0)
+    first = F.when(F.col("first_row") >= 0, F.struct(*[f"at.{c}" for c in _SPLIT], F.col("first_row").alias("row"))).otherwise(F.col("carried"))
     joined = (
-        several.join(F.broadcast(carried), _SPLIT)
-        .withColumn("first", F.coalesce(F.max(start).over(so_far), "carried"))
-        .groupBy("first").agg(F.array_sort(F.collect_list(F.struct("at", "line"))).alias("lines"))
+        records.where(~whole).join(F.broadcast(carried), "split_no")
+        .groupBy(first.alias("first")).agg(F.array_sort(F.collect_list(F.struct("at", "line"))).alias("lines"))
         .select(F.col("first").alias("at"), F.array_join("lines.line", "\n").alias("record"))
     )
-    return marked.where(whole).select("at", F.col("line").alias("record")).unionByName(joined)
+    return records.where(whole).select("at", F.col("line").alias("record")).unionByName(joined)
+
+
+def _record_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds ``first_row`` to lines in file order with their quotes ``n`` and those ``before`` their split."""
+    split, quotes, first = None, 0, -1
+    for batch in batches:
+        row, split_no, before, n = (batch.column(c).to_numpy() for c in ("row", "split_no", "before", "n"))
+        found = np.empty(len(row), np.int64)
+        ends = [*(np.flatnonzero(np.diff(split_no)) + 1), len(row)] if len(row) else []
+        for start, end in zip([0, *ends], ends):
+            if split_no[start] != split:
+                split, quotes, first = split_no[start], before[start], -1
+            so_far = quotes + np.cumsum(n[start:end])
+            starts = (so_far - n[start:end]) % 2 == 0
+            found[start:end] = np.maximum.accumulate(np.append(first, np.where(starts, row[start:end], -1)))[1:]
+            quotes, first = so_far[-1], found[end - 1]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found)], [*batch.schema.names, "first_row"])
 
 
 def read_table_file(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:

@@ -75,3 +75,14 @@ def test_one_task_copies_the_file_without_sorting(spark, sf0001):
     # The only exchange is the broadcast of one offset per partition.
     main = re.split("BroadcastExchange", plan)[0]
     assert "Sort" not in main and "Exchange" not in main
+
+
+def test_lines_are_not_shuffled_to_find_the_records(spark, tmp_path):
+    path = tmp_path / "data.csv"
+    path.write_text('a,b\n1,"x\ny"\n2,z\n')
+    records = read_records(spark, str(path))
+    assert [r.record for r in records.orderBy("at").collect()] == ["a,b", '1,"x\ny"', "2,z"]
+    plan = records._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window [sum(quotes" not in plan.split("Union")[-1].split("Join")[0]
+    whole = records.where("record = '2,z'")._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(part" not in whole
