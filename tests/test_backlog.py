@@ -99,6 +99,20 @@ def test_monthly_jobs_run_at_the_same_time(spark, sf0001):
     assert store.rows().count() == 8
 
 
+def test_monthly_jobs_read_the_lines_once(spark, sf0001, monkeypatch):
+    t, base, seen = Tables(spark, sf0001), run_folder(spark, "test-jobs"), []
+    real = jobs.summary_job_lines
+
+    def lines(*args):
+        seen.append(real(*args))
+        return seen[-1]
+
+    monkeypatch.setattr(jobs, "summary_job_lines", lines)
+    t = t.with_table("order_headers", t.order_headers.where("ordered_at >= '2024-11-01' and ordered_at < '2025-01-01'"))
+    jobs.run_monthly_summary_jobs(t, LedgerStore(spark, f"{base}/ledger"), f"{base}/results")
+    assert len(seen) == 2 and not any("order_items" in f for df in seen for f in df.inputFiles())
+
+
 def test_orders_stored_by_order_join_without_a_shuffle(spark, sf001):
     t = Tables(spark, sf001)
     stored = store_by_order(t, "test_by_order", run_folder(spark, "test-by-order"))
