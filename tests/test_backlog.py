@@ -127,3 +127,12 @@ def test_orders_stored_by_order_join_without_a_shuffle(spark, sf001):
         assert shuffles(expected) > 0 and shuffles(report) == 0
     finally:
         forget_by_order(t, "test_by_order")
+
+
+def test_backlog_reports_leave_the_lines_alone(spark, sf0001, monkeypatch):
+    t, base, seen = small(spark, sf0001), run_folder(spark, "test-backlog"), []
+    t = t.with_table("report_requests", t.report_requests.where("request_id in (1, 3)"))
+    for name, report in dict(backlog.REPORTS).items():
+        monkeypatch.setitem(backlog.REPORTS, name, lambda *a, report=report: seen.append(report(*a)) or seen[-1])
+    backlog.run_backlog(t, LedgerStore(spark, f"{base}/ledger"), f"{base}/results")
+    assert len(seen) == 2 and not any("order_items" in f for df in seen for f in df.inputFiles())
