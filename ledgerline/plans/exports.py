@@ -25,7 +25,6 @@ from ledgerline.plans.reports import (
     DEFAULT_END,
     DEFAULT_START,
     DETAIL_COLUMNS,
-    DETAIL_SORT_KEYS,
     SUMMARY_COLUMNS,
     detail_order,
     detail_rows,
@@ -33,7 +32,7 @@ from ledgerline.plans.reports import (
     sales_pivot_from_long,
     summary_rows,
 )
-from ledgerline.session import run_folder, shared_folder
+from ledgerline.session import run_folder, setting, shared_folder
 from ledgerline.sources.csv_files import (
     as_file_lines,
     bom_header,
@@ -111,40 +110,39 @@ def export_details_per_region(t: Tables, target: str, start=DEFAULT_START, end=D
     """One labelled CSV per region under ``target/region_name=<name>/``; returns
     the rows of all regions, region first, each region in the report's order.
 
-    The report runs once, into the checkpoint folder. One task sorts (on disk
-    if need be) and writes a region, since its rows make up one file. A region
-    without rows has no file.
+    The report is sorted by all tasks, once, into the checkpoint folder. One task
+    then copies the lines, as a region's rows make up one file; it holds few at a
+    time. A region without rows has no file.
     """
     shared_folder(t.spark)
     in_range = closed_range("ordered_at", as_date(start), as_date(end))
-    rows = detail_rows(t, t.regions, in_range).select("region_name", "order_id", "line_no", *DETAIL_COLUMNS).checkpoint(eager=True)
+    rows = detail_rows(t, t.regions, in_range).select("region_name", F.lit(1).alias("_head"), "order_id", "line_no", *DETAIL_COLUMNS)
     line = join_fields(
         [
             csv_quote(timestamp_text(c), False) if c == "ordered_at" else csv_quote(c, False)
             for c in DETAIL_COLUMNS
         ]
     )
-    keys = DETAIL_SORT_KEYS
-    body = rows.select("region_name", F.lit(1).alias("_head"), *keys, line.alias("value"))
-    header_text = _labels(DETAIL_COLUMNS, DETAIL_LABELS)
-    heads = rows.select("region_name").distinct().select(
-        "region_name",
-        F.lit(0).alias("_head"),
-        *[F.lit(None).cast(body.schema[k].dataType).alias(k) for k in keys],
-        F.lit(header_text).alias("value"),
+    heads = t.regions.select(F.col("name").alias("region_name")).distinct().withColumn("_head", F.lit(0))
+    ordered = (
+        heads.unionByName(rows, allowMissingColumns=True)
+        .orderBy("region_name", "_head", *detail_order())
+        .checkpoint(eager=True)
     )
-    order = [F.col("region_name"), F.col("_head")] + [F.col(k).asc_nulls_last() for k in keys]
-    (
-        heads.unionByName(body)
-        .repartition("region_name")
-        .sortWithinPartitions(*order)
-        .select("region_name", "value")
-        .write.mode("overwrite")
-        .option("lineSep", "\n")
-        .partitionBy("region_name")
-        .text(target)
-    )
-    return rows.orderBy("region_name", *detail_order()).select("region_name", *DETAIL_COLUMNS)
+    body = ordered.where("_head = 1")
+    found = body.select(F.col("region_name").alias("_found")).distinct()
+    value = F.when(F.col("_head") == 0, F.lit(_labels(DETAIL_COLUMNS, DETAIL_LABELS))).otherwise(line)
+    lines = ordered.join(F.broadcast(found), F.col("region_name").eqNullSafe(F.col("_found")), "left_semi")
+    # With a writer open for each region, Spark takes the lines as they come and does not sort them again.
+    with setting(t.spark, "spark.sql.maxConcurrentOutputFileWriters", str(found.count() + 1)):
+        (
+            lines.select("region_name", value.alias("value")).coalesce(1)
+            .write.mode("overwrite")
+            .option("lineSep", "\n")
+            .partitionBy("region_name")
+            .text(target)
+        )
+    return body.select("region_name", *DETAIL_COLUMNS)
 
 
 def import_order_summary(spark: SparkSession, path: str) -> DataFrame:

@@ -87,6 +87,8 @@ def test_one_labelled_file_per_region(spark, sf001):
             lines = handle.read().splitlines()
         assert lines[0] == "会社名,部署名,商品分類,日付,商品名,数量,単価,合計"
         assert len(lines) - 1 == expected[folder[len("region_name="):]]
+        products = [r["product_name"] for r in rows if r["region_name"] == folder[len("region_name="):]]
+        assert [line.split(",")[4] for line in lines[1:]] == products
 
 
 def test_round_trip_check_finds_tampering(spark, sf0001, tmp_path):
