@@ -27,8 +27,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.llm.documents import field, in_fold, read_documents, stored
+from ledgerline.llm.documents import field, in_fold, read_documents
 from ledgerline.session import setting
+from ledgerline.sources.storage import stored
 
 #: Words after which a block is full, and distinct keys for each bucket of a count table.
 _BLOCK_WORDS = 1 << 20

@@ -32,8 +32,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.llm.documents import field, stored
+from ledgerline.llm.documents import field
 from ledgerline.session import configure
+from ledgerline.sources.storage import stored
 from ledgerline.sources.tables import read_table
 
 _MARKUP = re.compile(

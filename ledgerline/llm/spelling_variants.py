@@ -24,7 +24,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.documents import checkpointed, stored
+from ledgerline.llm.documents import checkpointed
+from ledgerline.sources.storage import stored
 
 _RUN = re.compile(rb"(?:[a-z]++|\xc3[\x80-\xbf])++")  # a-z and U+00C0 to U+00FF in UTF-8
 _SHORTEST, _LONGEST = 2, 4
