@@ -41,7 +41,8 @@ _END, _START = (xxhash.xxh3_64_intdigest(mark) for mark in (b" end", b" start"))
 #: Bits of an answer below the count: the block adds the sequence to its context's sums; other blocks
 #: have it too; a held-out text has it. Texts learnt from never back off, since all their sequences are known.
 _OWNED, _SHARED, _HELD_OUT = 1, 2, 4
-#: Parts in which blocks are scored, so that only one part at a time is shuffled beside its counts.
+#: Parts in which blocks are scored and their questions for weights answered, so that only one part at
+#: a time is shuffled beside the stored tables.
 _PARTS = 4
 
 
@@ -449,10 +450,11 @@ def score_texts(docs: DataFrame, order: int = 3) -> DataFrame:
             stored(_with_answers(blocks.where(part == i), answers).mapInArrow(_score_blocks(model, buckets), _SCORED))
             for i in range(_PARTS)
         ])
-        parts = stored(
-            scored.where("bucket is not null").select("block", "bucket", "keys", "seen", "lower", "after", "texts")
-            .groupBy("bucket").applyInArrow(_answer_weights, _WEIGHTS)
-        )
+        asked = scored.where("bucket is not null").select("block", "bucket", "keys", "seen", "lower", "after", "texts")
+        part = F.pmod("bucket", F.lit(_PARTS))
+        parts = reduce(DataFrame.unionByName, [
+            stored(asked.where(part == i).groupBy("bucket").applyInArrow(_answer_weights, _WEIGHTS)) for i in range(_PARTS)
+        ])
     parts = parts.groupBy("block").agg(F.collect_list(F.struct("texts", "weights")).alias("parts"))
     result = T.StructType([field(docs, "doc_id")]).add("held_out", "boolean")
     for name, kind in _SCORES.items():

@@ -108,6 +108,25 @@ def test_backoff_probabilities(docs, monkeypatch, block_words, bucket_keys):
         assert math.isclose(r.score, exact, rel_tol=1e-9)
 
 
+def test_backoff_weights_are_answered_in_parts(spark, monkeypatch):
+    """All questions for weights together take as much disk as the stored scores: they are not shuffled at once."""
+    monkeypatch.setattr(backoff_scores, "_BLOCK_WORDS", 200)
+    monkeypatch.setattr(backoff_scores, "_BUCKET_KEYS", 100)
+    answered, store = [], backoff_scores.stored
+
+    def stored(frame):
+        table = store(frame)
+        if frame.columns == ["block", "texts", "weights"]:
+            answered.append(table.count())
+        return table
+
+    monkeypatch.setattr(backoff_scores, "stored", stored)
+    text = "array_join(transform(sequence(1, 60), i -> 'w' || pmod(hash(id % 5, i), 40)), ' ') as text"
+    frame = spark.range(0, 16, 1, 4).selectExpr("id as doc_id", "id % 3 = 0 as held_out", text)
+    assert backoff_scores.score_texts(frame).count() == 16
+    assert sum(answered) and max(answered) <= sum(answered) / 2
+
+
 def test_irregular_counts_still_have_good_turing_discounts():
     """More items occur five times than the counts around it suggest, as in a corpus with copies."""
     factors = backoff_scores.discounts(np.array([0, 1579638, 246704, 51653, 21705, 18939, 7580, 35799]))
