@@ -2,6 +2,7 @@ import hashlib
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from ledgerline.llm import repeated_passages, shared_passages
@@ -123,6 +124,25 @@ def test_passages_of_an_alignment():
     assert found(30, -40, 30) == []
 
 
+def test_texts_with_few_words_in_common_are_not_aligned(monkeypatch):
+    monkeypatch.setattr(shared_passages, "SequenceMatcher", None)
+    here, there = ([b"%d" % n for n in range(start, start + 150)] for start in (0, 111))
+    assert shared_passages.align(here, there, [(111, 0)], 50, 0.8) == []
+
+
+@pytest.mark.parametrize("size", [1, 7, 1000])
+def test_places_are_gathered_across_batches(size):
+    """Seeds with 1, 3, 16, 17 and 90 places, each once in one text and once in several."""
+    rows = [(seed, 5 if seed % 2 else at % 3, at, 0) for seed, n in enumerate(n for n in (1, 3, 16, 17, 90) for _ in "ab") for at in range(n)]
+    table = pa.table(list(zip(*rows)), ["seed", "key", "at", "span"]).cast(
+        pa.schema([("seed", pa.int64()), ("key", pa.int64()), ("at", pa.int32()), ("span", pa.int32())])
+    )
+    found = [r for batch in shared_passages._gather(iter(table.to_batches(size))) for r in batch.to_pylist()]
+    assert all(0 < len(r["places"]) <= 16 for r in found)
+    places = sorted((r["seed"], p["key"], p["at"], p["span"], r["many"]) for r in found for p in r["places"])
+    assert places == sorted((*r, r[0] >= 6) for r in rows if r[0] in (2, 4, 6, 8))
+
+
 def test_chains_rise_in_both_texts():
     matches = [(i, i + 7) for i in range(0, 40, 4)] + [(10, 90), (20, 3)]
     chains = shared_passages.best_chains(matches, 12)
